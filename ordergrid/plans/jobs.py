@@ -11,11 +11,20 @@ ingest time), cleaned and modelled. Load jobs run on every export row.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergrid.operators.star import Star, current_star
-from ordergrid.plans import reports
+from ordergrid.operators import clean, quality
+from ordergrid.operators.clean import clean_export, copies_to_drop
+from ordergrid.operators.star import Star, current_star, export_star
+from ordergrid.operators.dedup import current_rows
+from ordergrid.plans import diagnostics, measures, order_views, reports
+from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
+from ordergrid.sources.star_store import load_warehouse, read_star, register_views, table_counts, write_star
+
+log = logging.getLogger(__name__)
 
 
 def _current(spark: SparkSession, data_dir: str) -> Star:
@@ -78,3 +87,218 @@ def payment_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discount_impact(_current(spark, data_dir).fact)
+
+
+# Loading: export to star, dimension builds, gate and warehouse
+
+
+def _export_star(spark: SparkSession, data_dir: str) -> Star:
+    return export_star(read_export(spark, data_dir))
+
+
+def export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export row cleaned: personal, dead and copied columns gone, dates parsed."""
+    export = read_export(spark, data_dir)
+    return clean_export(export, copies_to_drop(export))
+
+
+def export_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the star from every export row, write all seven tables and return the fact.
+
+    Tables are written under ``out_dir`` (a fresh folder below the checkpoint
+    folder by default), replacing earlier output; the fact is read back from
+    what was written, one row per export row.
+    """
+    export = read_export(spark, data_dir)
+    star = export_star(export, copies_to_drop(export))
+    target = out_dir or state_dir(spark, "star")
+    write_star(star.tables(), target)
+    written = read_star(spark, target)
+    log.info(
+        "export rows %d, fact rows %d",
+        export.count(),
+        written["fact_order_items"].count(),
+    )
+    return written["fact_order_items"]
+
+
+def dim_category_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_category
+
+
+def dim_department_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_department
+
+
+def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_customer
+
+
+def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_product
+
+
+def dim_order_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_order
+
+
+def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _export_star(spark, data_dir).dim_date
+
+
+def star_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return table_counts(_export_star(spark, data_dir).tables())
+
+
+def star_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per gate check over the star built from every export row."""
+    return quality.quality_report(_export_star(spark, data_dir))
+
+
+def schema_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.schema_rules(_export_star(spark, data_dir))
+
+
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.control_totals(_export_star(spark, data_dir).fact)
+
+
+def duplicate_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.duplicate_column_probe(read_export(spark, data_dir))
+
+
+def star_join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.join_orphans(_current(spark, data_dir))
+
+
+def warehouse_full_refresh(spark: SparkSession, data_dir: str, database: str = "ordergrid_warehouse") -> DataFrame:
+    """Gate the star built from every export row, then replace the seven warehouse tables.
+
+    Any failed key, privacy, sign, range or declared rule raises
+    ``QualityGateError`` before anything is written.
+    """
+    star = _export_star(spark, data_dir)
+    quality.require_passed(quality.quality_report(star))
+    quality.require_passed(quality.schema_rules(star), label="rule")
+    return load_warehouse(spark, star.tables(), database)
+
+
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the six reporting views as temporary views; returns each view's row count."""
+    star = _current(spark, data_dir)
+    buckets = read_table(spark, data_dir, "status_buckets")
+    return register_views(
+        {
+            "v_delivery_by_shipping_mode": lambda: reports.delivery_by_shipping_mode(star.fact),
+            "v_monthly_delivery_trend": lambda: reports.monthly_delivery_trend(star),
+            "v_category_performance": lambda: reports.category_performance(star),
+            "v_order_pipeline": lambda: reports.order_status_value(star, buckets),
+            "v_payment_fraud": lambda: reports.payment_fraud(star),
+            "v_discount_impact": lambda: reports.discount_impact(star.fact),
+        }
+    )
+
+
+# Dashboard measures and panels
+
+
+def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.kpi_cards(_current(spark, data_dir))
+
+
+def shipping_mode_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.shipping_mode_panel(_current(spark, data_dir))
+
+
+def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.monthly_panel(_current(spark, data_dir))
+
+
+def segment_risk_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.segment_risk_panel(_current(spark, data_dir))
+
+
+def discount_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.discount_panel(_current(spark, data_dir))
+
+
+def geography_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.geography_panel(_current(spark, data_dir))
+
+
+def category_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.category_matrix(_current(spark, data_dir))
+
+
+def measure_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.measure_slices(_current(spark, data_dir))
+
+
+def late_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
+    return measures.late_by_date_role(_current(spark, data_dir))
+
+
+# Diagnostics
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.null_profile(read_export(spark, data_dir))
+
+
+def grain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.grain_profile(current_rows(read_export(spark, data_dir)))
+
+
+def capture_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.capture_window(_current(spark, data_dir))
+
+
+def uniformity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.uniformity_spread(_current(spark, data_dir))
+
+
+def delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.delay_distribution(_current(spark, data_dir).fact)
+
+
+def promise_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.promise_reset(_current(spark, data_dir).fact, read_table(spark, data_dir, "shipping_promises"))
+
+
+def settlement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.settlement_summary(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
+def status_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.status_by_payment(_current(spark, data_dir))
+
+
+def unsettled_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.unsettled_value_by_market(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
+# Order views, rankings and cohorts
+
+
+def wide_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.wide_order_lines(_current(spark, data_dir))
+
+
+def order_level_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.order_level_rollup(_current(spark, data_dir).fact)
+
+
+def top_customers_revenue_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.top_customers_revenue_at_risk(_current(spark, data_dir))
+
+
+def product_loss_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.product_loss_ranking(_current(spark, data_dir))
+
+
+def monthly_market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.monthly_market_scorecard(_current(spark, data_dir))
+
+
+def customer_first_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_views.customer_first_order_cohorts(_current(spark, data_dir))
