@@ -14,12 +14,14 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordergrid.operators import clean, quality
 from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.star import Star, current_star, export_star
 from ordergrid.operators.dedup import current_rows
-from ordergrid.plans import diagnostics, measures, order_views, reports
+from ordergrid.functions.exact import ratio
+from ordergrid.plans import arrivals, diagnostics, measures, ml, order_views, reports
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
 from ordergrid.sources.star_store import load_warehouse, read_star, register_views, table_counts, write_star
@@ -302,3 +304,127 @@ def monthly_market_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_first_order_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_views.customer_first_order_cohorts(_current(spark, data_dir))
+
+
+# Arrival of the export
+
+
+def exact_repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.exact_repeat_report(read_export(spark, data_dir))
+
+
+def batch_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.batch_manifest_reconciliation(read_export(spark, data_dir), read_table(spark, data_dir, "export_batches"))
+
+
+def export_batch_upsert(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """Merge every delivered batch into the current line table kept under ``state_root``.
+
+    Without ``state_root`` a fresh folder below the checkpoint folder is used;
+    pass the same folder again to resume or rerun without applying a batch twice.
+    """
+    return arrivals.upsert_batches(read_export(spark, data_dir), state_root or state_dir(spark, "export_batch_upsert"))
+
+
+# Late-delivery model
+
+
+def _models(spark: SparkSession, data_dir: str) -> ml.LateModels:
+    return ml.LateModels.from_star(_current(spark, data_dir))
+
+
+def late_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.feature_table(_current(spark, data_dir))
+
+
+def late_base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.base_rate(ml.feature_table(_current(spark, data_dir)))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    features = ml.feature_table(_current(spark, data_dir))
+    return ml.stratified_split(features).select("order_item_id", "is_late", "split")
+
+
+def order_grouped_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = _current(spark, data_dir)
+    return ml.order_grouped_split(ml.feature_table(star), star.fact)
+
+
+def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.encoded_features(_models(spark, data_dir))
+
+
+def late_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return ml.logistic_weights(models, models.fit_logistic())
+
+
+def late_top_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.top_weights(late_logistic_weights(spark, data_dir))
+
+
+def late_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the logistic model on the training rows and report held-out accuracy against the base rate."""
+    models = _models(spark, data_dir)
+    scored = models.score(models.fit_logistic(), models.test)
+    counts = models.rows.agg(
+        F.count_if(F.col("split") == "train").alias("train_lines"),
+        F.count_if(F.col("split") == "test").alias("test_lines"),
+    )
+    test = scored.agg(
+        ratio(F.sum("is_late"), F.count(F.lit(1))).alias("base_rate"),
+        ratio(F.count_if(F.col("predicted") == F.col("is_late")), F.count(F.lit(1))).alias("accuracy"),
+    )
+    return counts.join(test, how="left")
+
+
+def late_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return ml.accuracy_row(models.score(models.fit_tree(), models.test))
+
+
+def late_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    return ml.accuracy_row(models.score(models.fit_forest(), models.test))
+
+
+def late_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    models = _models(spark, data_dir)
+    scored = models.score(models.fit_logistic(), models.rows)
+    return scored.select("order_item_id", "is_late", "probability", "predicted")
+
+
+def late_scoring_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean predicted lateness against the actual late rate per mode and market, on test rows."""
+    models = _models(spark, data_dir)
+    scored = models.score(models.fit_logistic(), models.test)
+    return scored.groupBy("shipping_mode", "market").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("is_late").cast("double").alias("actual_rate"),
+        F.avg("probability").cast("double").alias("mean_probability"),
+    )
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.confusion_matrix(ml.stand_in_scores(ml.feature_table(_current(spark, data_dir))))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.classification_report(ml.stand_in_scores(ml.feature_table(_current(spark, data_dir))))
+
+
+def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.threshold_sweep(ml.stand_in_scores(ml.feature_table(_current(spark, data_dir))))
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression, decision tree and random forest on the same held-out rows."""
+    models = _models(spark, data_dir)
+    fitted = [
+        ("logistic_regression", models.fit_logistic()),
+        ("decision_tree", models.fit_tree()),
+        ("random_forest", models.fit_forest()),
+    ]
+    parts = [ml.late_class_metrics(models.score(m, models.test), name) for name, m in fitted]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
