@@ -21,8 +21,9 @@ from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.star import Star, current_star, export_star
 from ordergrid.operators.dedup import current_rows
 from ordergrid.functions.exact import ratio
-from ordergrid.plans import arrivals, diagnostics, measures, ml, order_views, reports
+from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_views, reports
 from ordergrid.session import state_dir
+from ordergrid.streaming import incremental
 from ordergrid.sources.export import read_export, read_table
 from ordergrid.sources.star_store import load_warehouse, read_star, register_views, table_counts, write_star
 
@@ -428,3 +429,50 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     parts = [ml.late_class_metrics(models.score(m, models.test), name) for name, m in fitted]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Streaming over the arriving export
+
+
+def _stream(spark: SparkSession, data_dir: str, update, job: str):
+    source = incremental.export_stream(spark, data_dir, glob="order_export.parquet")
+    return incremental.run(spark, source, state_dir(spark, job), update)
+
+
+def export_stream_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the export into the current version of every line."""
+    return incremental.current_lines(_stream(spark, data_dir, incremental.lines_update, "export_stream_to_lines"))
+
+
+def streaming_monthly_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate per order month, maintained as rows arrive; re-sent lines replace their old version."""
+    return incremental.monthly_late_rate(_stream(spark, data_dir, incremental.lines_update, "streaming_monthly_late_rate"))
+
+
+def streaming_fraud_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected-fraud orders per payment type and order day, by each order's latest status."""
+    return incremental.fraud_by_day(_stream(spark, data_dir, incremental.orders_update, "streaming_fraud_watch"))
+
+
+def late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows arriving per ingest day, and how many describe orders placed over 30 days earlier."""
+    return incremental.arrivals_by_day(_stream(spark, data_dir, incremental.arrivals_update, "late_arrival_monitor"))
+
+
+# Approximate reporting
+
+
+def approx_customers_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.customers_by_market(current_rows(read_export(spark, data_dir)))
+
+
+def sales_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.sales_quantiles_by_category(_current(spark, data_dir))
+
+
+def approx_delay_quantiles_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.delay_quantiles_by_mode(current_rows(read_export(spark, data_dir)))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.top_products(current_rows(read_export(spark, data_dir)))
