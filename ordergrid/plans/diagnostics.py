@@ -121,7 +121,7 @@ def uniformity_spread(star: Star) -> DataFrame:
     members = stacked.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value")).agg(
         ratio(F.count_if(is_late(F.col("delivery_status"))), F.count(F.lit(1))).alias("late_rate"),
         ratio(F.sum("order_item_profit"), F.sum("sales")).alias("net_margin"),
-        F.avg("order_item_discount_rate").cast("double").alias("avg_discount_rate"),
+        ratio(F.sum("order_item_discount_rate"), F.count("order_item_discount_rate")).alias("avg_discount_rate"),
     )
     spreads = members.groupBy("dimension").agg(
         *[(F.max(c) - F.min(c)).alias(c) for c in ["late_rate", "net_margin", "avg_discount_rate"]]

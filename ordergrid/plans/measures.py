@@ -88,7 +88,7 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "revenue_at_risk_share": lambda: ratio(revenue_at_risk(), total_sales()),
     "lines_at_loss": lines_at_loss,
     "lines_at_loss_share": lambda: ratio(lines_at_loss(), total_order_lines()),
-    "avg_discount_rate": lambda: F.avg("order_item_discount_rate").cast("double"),
+    "avg_discount_rate": lambda: ratio(F.sum("order_item_discount_rate"), F.count("order_item_discount_rate")),
     "total_discount": lambda: _sum(F.col("order_item_discount")),
     "fraud_orders": fraud_orders,
     "fraud_rate": lambda: ratio(fraud_orders(), total_orders()),

@@ -11,15 +11,16 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
-_SHARED = {"current_star", "export_star"}
+_SHARED = {"current_star", "export_star", "star_tables", "_stand_in_scores"}
 
 
 def load(name: str) -> str:
+    """The query's SQL with every include expanded (includes may nest)."""
     text = (SQL_DIR / f"{name}.sql").read_text()
     out = []
     for line in text.splitlines():
         if line.strip().startswith("-- include:"):
-            out.append((SQL_DIR / f"{line.split(':', 1)[1].strip()}.sql").read_text().rstrip())
+            out.append(load(line.split(":", 1)[1].strip()).rstrip())
         else:
             out.append(line)
     return "\n".join(out)
