@@ -27,10 +27,20 @@ from ordergrid.operators.dedup import current_rows, one_per_key
 from ordergrid.sources.versioned import VersionedTables
 
 
-def export_stream(spark: SparkSession, landing_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of export rows from Parquet files landing in ``landing_dir``."""
-    sample = spark.read.option("pathGlobFilter", glob).parquet(landing_dir)
-    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", glob)
+def export_stream(
+    spark: SparkSession,
+    landing_dir: str,
+    glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    recursive: bool = False,
+) -> DataFrame:
+    """A stream of export rows from Parquet files landing in ``landing_dir``.
+
+    ``recursive`` also picks up files in sub-folders (one per delivery), without
+    turning folder names into columns.
+    """
+    sample = spark.read.option("pathGlobFilter", glob).option("recursiveFileLookup", recursive).parquet(landing_dir)
+    reader = spark.readStream.schema(sample.schema).option("pathGlobFilter", glob).option("recursiveFileLookup", recursive)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing_dir)
