@@ -255,8 +255,10 @@ def accuracy_row(scored: DataFrame) -> DataFrame:
 
 def stand_in_scores(features: DataFrame) -> DataFrame:
     """A fixed score to check the metrics: each mode's share of late rows (NULL mode a group)."""
-    w = Window.partitionBy("shipping_mode")
-    return features.withColumn("score", F.avg("is_late").over(w).cast("double"))
+    rates = features.groupBy("shipping_mode").agg(F.avg("is_late").cast("double").alias("score"))
+    rates = rates.withColumnRenamed("shipping_mode", "__mode")
+    joined = features.join(rates, features.shipping_mode.eqNullSafe(F.col("__mode")), "left")
+    return joined.drop("__mode")
 
 
 def _cells(scored: DataFrame, score: str, threshold: float) -> DataFrame:
