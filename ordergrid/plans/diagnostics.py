@@ -188,6 +188,39 @@ def settlement_summary(star: Star, status_buckets: DataFrame) -> DataFrame:
     return buckets.withColumn("value_share", ratio(F.col("order_value"), total))
 
 
+def settlement_trend(star: Star, status_buckets: DataFrame) -> DataFrame:
+    """Order value settled, stuck and lost per order month, with each bucket's share of the month.
+
+    Lines take their order's month and status from the order dimension; orders
+    without a parsable date are left out.
+    """
+    lines = _lines_with_status(star).where(F.col("order_date").isNotNull())
+    per_status = lines.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), "order_status"
+    ).agg(F.sum("sales").alias("value"), F.count_distinct("order_id").alias("orders"))
+    buckets = (
+        with_pipeline_bucket(per_status, status_buckets)
+        .groupBy("year", "month", "pipeline_bucket")
+        .agg(F.sum("orders").cast("bigint").alias("orders"), F.sum("value").cast(TOTAL).alias("order_value"))
+    )
+    # One row per (month, bucket) reaches this window.
+    month_total = F.sum("order_value").over(Window.partitionBy("year", "month"))
+    return buckets.withColumn("value_share", ratio(F.col("order_value"), month_total))
+
+
+def promise_reset_by_market(star: Star, promises: DataFrame) -> DataFrame:
+    """Over-promise share per shipping mode and market, today and with re-quoted promises."""
+    lines = star.fact.join(star.dim_order.select("order_id", "market"), "order_id", "left")
+    lines = lines.join(promises.select("shipping_mode", "requoted_days"), "shipping_mode", "left")
+    new_days = F.coalesce(F.col("requoted_days").cast("int"), F.col("days_shipping_scheduled"))
+    n = F.count(F.lit(1))
+    return lines.groupBy("shipping_mode", "market").agg(
+        n.alias("lines"),
+        ratio(F.count_if(over_promise(F.col("days_shipping_real"), F.col("days_shipping_scheduled"))), n).alias("over_promise_now"),
+        ratio(F.count_if(over_promise(F.col("days_shipping_real"), new_days)), n).alias("over_promise_requoted"),
+    )
+
+
 def status_by_payment(star: Star) -> DataFrame:
     """For every order status, orders of each payment type carrying it, zero rows included."""
     pairs = (

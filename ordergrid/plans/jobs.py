@@ -276,6 +276,16 @@ def status_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.status_by_payment(_current(spark, data_dir))
 
 
+def settlement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled, stuck and lost order value per order month."""
+    return diagnostics.settlement_trend(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
+def promise_reset_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over-promise share per shipping mode and market before and after re-quoting."""
+    return diagnostics.promise_reset_by_market(_current(spark, data_dir), read_table(spark, data_dir, "shipping_promises"))
+
+
 def unsettled_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unsettled_value_by_market(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
 
@@ -380,6 +390,29 @@ def late_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(test, how="left")
 
 
+def late_model_grouped_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the logistic model when whole orders are held out.
+
+    Lines of one order share shipping mode, market and dates, so a line split
+    lets the model see an order's siblings; holding out whole orders measures
+    accuracy on orders the model has never seen.
+    """
+    star = _current(spark, data_dir)
+    features = ml.feature_table(star)
+    split = ml.order_grouped_split(features, star.fact).select("order_item_id", "split").distinct()
+    models = ml.LateModels(features.join(split, "order_item_id"))
+    scored = models.score(models.fit_logistic(), models.test)
+    counts = models.rows.agg(
+        F.count_if(F.col("split") == "train").alias("train_lines"),
+        F.count_if(F.col("split") == "test").alias("test_lines"),
+    )
+    test = scored.agg(
+        ratio(F.sum("is_late"), F.count(F.lit(1))).alias("base_rate"),
+        ratio(F.count_if(F.col("predicted") == F.col("is_late")), F.count(F.lit(1))).alias("accuracy"),
+    )
+    return counts.join(test, how="left")
+
+
 def late_tree_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     models = _models(spark, data_dir)
     return ml.accuracy_row(models.score(models.fit_tree(), models.test))
