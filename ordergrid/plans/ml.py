@@ -8,8 +8,10 @@ levels all zero) and promised days, quantity, discount rate and price
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from ordergrid.functions.exact import ratio
 from ordergrid.functions.labels import is_late
 from ordergrid.operators.star import Star
+from ordergrid.session import ensure_checkpoint_dir
 
 CATEGORICAL = ["shipping_mode", "market", "customer_segment", "category_name"]
 NUMERIC = ["days_shipping_scheduled", "order_item_quantity", "order_item_discount_rate", "order_item_product_price"]
@@ -148,7 +151,10 @@ class LateModels:
     shared by every model and metric."""
 
     def __init__(self, split_rows: DataFrame):
-        self.rows = with_numeric_inputs(split_rows)
+        # Every fit and metric passes over these rows; a reliable checkpoint in the
+        # shared checkpoint folder computes them once and survives lost executors.
+        ensure_checkpoint_dir(split_rows.sparkSession)
+        self.rows = with_numeric_inputs(split_rows).checkpoint(eager=True)
         self.train = self.rows.where(F.col("split") == "train")
         self.test = self.rows.where(F.col("split") == "test")
         self.encoding: PipelineModel = encoder().fit(self.train)
@@ -167,13 +173,16 @@ class LateModels:
             names += [f"{column}={label}" for label in labels]
         return names + list(NUMERIC)
 
-    def fit_logistic(self, max_iter: int = 1000):
+    def fit_logistic(self, max_iter: int = 1000, newton_tol: float = 1e-10) -> "LogisticFit":
         """L2-penalised logistic regression: sum of log-losses plus half the squared weights.
 
         Spark averages the loss over rows, so a penalty of 1 per row is
-        ``regParam = 1 / n_train``; the intercept is not penalised.
+        ``regParam = 1 / n_train``; the intercept is not penalised. One-hot
+        levels that sum to one make the problem badly conditioned along the
+        intercept, where L-BFGS stalls short of the optimum, so its answer is
+        polished with Newton steps until no weight moves by ``newton_tol``.
         """
-        train = self.encode(self.train)
+        train = self.encode(self.train).select("features", "is_late")
         n_train = train.count()
         lr = LogisticRegression(
             featuresCol="features",
@@ -182,9 +191,11 @@ class LateModels:
             regParam=1.0 / max(n_train, 1),
             elasticNetParam=0.0,
             standardization=False,
-            tol=1e-12,
+            tol=1e-6,
         )
-        return lr.fit(train)
+        start = lr.fit(train)
+        weights = np.append(start.coefficients.toArray(), start.intercept)
+        return LogisticFit(newton_polish(train, weights, tol=newton_tol))
 
     def fit_tree(self, max_depth: int = 6, seed: int = SEED):
         return DecisionTreeClassifier(featuresCol="features", labelCol="is_late", maxDepth=max_depth, seed=seed).fit(
@@ -203,9 +214,86 @@ class LateModels:
 
     def score(self, model, df: DataFrame, threshold: float = 0.5) -> DataFrame:
         """Probability of lateness and a flag at ``probability >= threshold``."""
-        scored = model.transform(self.encode(df))
-        p = vector_to_array(F.col("probability"))[1]
-        return scored.withColumn("probability", p).withColumn("predicted", (F.col("probability") >= threshold).cast("int"))
+        encoded = self.encode(df)
+        if isinstance(model, LogisticFit):
+            p = model.probability(F.col("features"))
+            scored = encoded.withColumn("probability", p)
+        else:
+            scored = model.transform(encoded).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        return scored.withColumn("predicted", (F.col("probability") >= threshold).cast("int"))
+
+
+class LogisticFit:
+    """Fitted logistic weights: one per encoded slot, then the intercept."""
+
+    def __init__(self, weights: np.ndarray):
+        self.weights = weights
+
+    @property
+    def coefficients(self) -> np.ndarray:
+        return self.weights[:-1]
+
+    @property
+    def intercept(self) -> float:
+        return float(self.weights[-1])
+
+    def probability(self, features: Column) -> Column:
+        """1 / (1 + exp(-(intercept + weights . features))), computed in the JVM."""
+        w = F.array(*[F.lit(float(v)) for v in self.coefficients])
+        products = F.zip_with(vector_to_array(features), w, lambda x, c: x * c)
+        margin = F.aggregate(products, F.lit(self.intercept), lambda acc, v: acc + v)
+        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def _partial_newton_terms(weights: np.ndarray):
+    """Per partition: gradient and Hessian of the summed log-loss at ``weights``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        k = len(weights)
+        grad, hess = np.zeros(k), np.zeros((k, k))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
+            y = pdf["is_late"].to_numpy(dtype=float)
+            p = 1.0 / (1.0 + np.exp(-(x @ weights)))
+            grad += x.T @ (p - y)
+            hess += (x * (p * (1.0 - p))[:, None]).T @ x
+        yield pd.DataFrame({"terms": [np.concatenate([grad, hess.ravel()]).tolist()]})
+
+    return run
+
+
+def newton_polish(train: DataFrame, weights: np.ndarray, tol: float = 1e-10, max_steps: int = 25) -> np.ndarray:
+    """Newton steps on the L2-penalised log-loss (intercept free) from ``weights``.
+
+    Each step is one pass over the training rows: every partition sums its
+    gradient and Hessian (k + k*k numbers, k = encoded slots + 1), Spark adds
+    them up per position, and only those sums reach the driver to solve a
+    k-by-k system.
+    """
+    rows = train.select(vector_to_array("features").alias("x"), F.col("is_late"))
+    k = len(weights)
+    penalty = np.ones(k)
+    penalty[-1] = 0.0
+    for _ in range(max_steps):
+        partial = rows.mapInPandas(_partial_newton_terms(weights), "terms array<double>")
+        summed = (
+            partial.select(F.posexplode("terms").alias("i", "v"))
+            .groupBy("i")
+            .agg(F.sum("v").alias("v"))
+            .collect()
+        )
+        terms = np.zeros(k + k * k)
+        for r in summed:
+            terms[r.i] = r.v
+        grad = terms[:k] + penalty * weights
+        hess = terms[k:].reshape(k, k) + np.diag(penalty)
+        step = np.linalg.solve(hess, grad)
+        weights = weights - step
+        if np.abs(step).max() < tol:
+            break
+    return weights
 
 
 def encoded_features(models: LateModels) -> DataFrame:
@@ -216,7 +304,7 @@ def encoded_features(models: LateModels) -> DataFrame:
 
 def logistic_weights(models: LateModels, model) -> DataFrame:
     spark = models.rows.sparkSession
-    rows = list(zip(models.feature_names(), [float(w) for w in model.coefficients.toArray()]))
+    rows = list(zip(models.feature_names(), [float(w) for w in model.coefficients]))
     rows.append(("intercept", float(model.intercept)))
     return spark.createDataFrame(rows, "feature string, weight double")
 

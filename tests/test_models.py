@@ -75,13 +75,13 @@ def test_logistic_weights_match_a_direct_newton_solve(models, logistic):
         w -= step
         if np.abs(step).max() < 1e-12:
             break
-    fitted = np.append(logistic.coefficients.toArray(), logistic.intercept)
+    fitted = np.append(logistic.coefficients, logistic.intercept)
     assert np.all(np.abs(fitted - w) <= np.maximum(1e-4, 1e-3 * np.abs(w)))
 
 
 def test_scores_are_the_logistic_of_the_weights(models, logistic):
     scored = models.score(logistic, models.rows.limit(50)).select(vector_to_array("features").alias("x"), "probability", "predicted").collect()
-    coef, b = logistic.coefficients.toArray(), logistic.intercept
+    coef, b = logistic.coefficients, logistic.intercept
     for r in scored:
         p = 1.0 / (1.0 + np.exp(-(b + np.dot(coef, r.x))))
         assert abs(p - r.probability) < 1e-9
