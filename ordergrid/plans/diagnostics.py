@@ -67,22 +67,22 @@ def grain_profile(current: DataFrame, key: str = "order_id", skip: Sequence[str]
 def capture_window(star: Star, drop: float = 0.5, lookback: int = 3) -> DataFrame:
     """Orders per order month, flagged when below ``drop`` times the trailing mean.
 
-    The trailing mean covers the up to ``lookback`` previous months present.
-    The usable window ends before the first low month. The window functions
-    see one row per month.
+    The trailing mean covers the previous ``lookback`` calendar months, those
+    present only (a missing month is skipped, not counted as zero). The usable
+    window ends before the first low month. The windows see one row per month.
     """
     od = F.col("order_date")
     monthly = (
         star.dim_order.where(od.isNotNull())
         .groupBy(F.year(od).alias("year"), F.month(od).alias("month"))
         .agg(F.count(F.lit(1)).alias("orders"))
+        .withColumn("__m", F.col("year") * 12 + F.col("month"))
     )
-    ordered = Window.orderBy("year", "month")
-    trailing = ordered.rowsBetween(-lookback, -1)
+    trailing = Window.orderBy("__m").rangeBetween(-lookback, -1)
     flagged = monthly.withColumn("trailing_mean", F.avg("orders").over(trailing).cast("double")).withColumn(
         "low", F.coalesce(F.col("orders") < F.lit(drop) * F.col("trailing_mean"), F.lit(False))
     )
-    seen_low = F.max(F.col("low").cast("int")).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    seen_low = F.max(F.col("low").cast("int")).over(Window.orderBy("__m").rowsBetween(Window.unboundedPreceding, 0))
     return flagged.withColumn("in_window", seen_low == 0).select(
         "year", "month", "orders", "trailing_mean", "low", "in_window"
     )

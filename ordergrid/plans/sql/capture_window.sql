@@ -5,7 +5,7 @@ WITH
     SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, CAST(count(*) AS BIGINT) AS orders
     FROM dim_order WHERE order_date IS NOT NULL GROUP BY 1, 2
 ), t AS (
-    SELECT *, avg(orders) OVER (ORDER BY year, month ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS trailing_mean FROM m
+    SELECT *, avg(orders) OVER (ORDER BY year * 12 + month RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING) AS trailing_mean FROM m
 ), f AS (
     SELECT *, coalesce(orders < 0.5 * trailing_mean, false) AS low FROM t
 )

@@ -190,3 +190,16 @@ def test_capture_window_flags_collapse(spark):
     out = diagnostics.capture_window(current_star(export_frame(spark, rows))).orderBy("month").collect()
     assert [r.low for r in out] == [False, False, False, True, False]
     assert [r.in_window for r in out] == [True, True, True, False, False]
+
+
+def test_capture_window_skips_missing_calendar_months(spark):
+    # Months 1, 2 and 6: June's three previous calendar months (3-5) hold no orders.
+    rows = []
+    n = 0
+    for month, orders in [(1, 10), (2, 10), (6, 1)]:
+        for _ in range(orders):
+            n += 1
+            rows.append({"order_item_id": n, "order_id": n, "order_date": f"{month}/10/2016 10:00"})
+    out = diagnostics.capture_window(current_star(export_frame(spark, rows))).orderBy("month").collect()
+    assert [r.trailing_mean for r in out] == [None, 10.0, None]
+    assert [r.low for r in out] == [False, False, False]
