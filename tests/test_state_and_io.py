@@ -1,6 +1,5 @@
 """Restarts of the batch merge and the streams, file round trips, the warehouse load and approximations."""
 
-import datetime
 import tempfile
 from pathlib import Path
 
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordergrid.operators.quality import QualityGateError
 from ordergrid.operators.star import export_star
-from ordergrid.plans import approx, arrivals, diagnostics, jobs, reference_sql
+from ordergrid.plans import arrivals, jobs, reference_sql
 from ordergrid.sources.export import read_export, read_export_csv
 from ordergrid.sources.star_store import read_star, write_star
 from ordergrid.streaming import incremental
