@@ -26,6 +26,18 @@ def parse_export_timestamp(text: Column) -> Column:
     )
 
 
+def parse_timestamp(text: Column, fmt: str | None = None) -> Column:
+    """Parse date text as a zone-less timestamp; bad text gives NULL and the row stays.
+
+    Without ``fmt`` (or with the export's ``M/d/yyyy H:mm``) the time-zone-free
+    parser above is used; any other Java date pattern goes through Spark's
+    ``try_to_timestamp`` and is then read as local time.
+    """
+    if fmt is None or fmt == "M/d/yyyy H:mm":
+        return parse_export_timestamp(text)
+    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+
+
 def date_key(ts: Column) -> Column:
     """Integer yyyymmdd key of a date or timestamp; NULL stays NULL."""
     return (F.year(ts) * 10000 + F.month(ts) * 100 + F.dayofmonth(ts)).cast("int")

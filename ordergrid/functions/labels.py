@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordergrid.schema import FRAUD_STATUS, LATE_STATUS
+from ordergrid.schema import FRAUD_STATUS, LATE_STATUS, SETTLED_STATUSES, STUCK_STATUSES
 
 # Discount bands: (upper bound, inclusive, label); the first match wins and
 # everything else, NULL included, falls in the last band.
@@ -54,3 +54,16 @@ def discount_band(rate: Column) -> Column:
     for bound, label in upper:
         band = band.when(rate <= F.lit(bound), label)
     return band.otherwise(TOP_BAND)
+
+
+def pipeline_bucket(order_status: Column, settled=SETTLED_STATUSES, stuck=STUCK_STATUSES) -> Column:
+    """Settlement bucket of a status from fixed lists: 'Settled', 'Stuck in pipeline' or 'Lost'.
+
+    Jobs read the lists from the ``status_buckets`` table; this form serves
+    callers without one. Unknown and NULL statuses are 'Lost'.
+    """
+    return (
+        F.when(order_status.isin(*settled), "Settled")
+        .when(order_status.isin(*stuck), "Stuck in pipeline")
+        .otherwise("Lost")
+    )

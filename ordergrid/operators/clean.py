@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordergrid.functions.dates import date_key, parse_export_timestamp
+from ordergrid.functions.dates import date_key, parse_timestamp
+from ordergrid.functions.labels import at_loss, discount_band, is_late, over_promise
 from ordergrid.schema import (
     DEAD_COLUMNS,
     DUPLICATE_COLUMNS,
@@ -64,12 +65,29 @@ def copies_to_drop(df: DataFrame, candidates: Sequence[str] = ("sales_per_custom
     return [r.left_column for r in found]
 
 
-def with_parsed_dates(df: DataFrame) -> DataFrame:
-    """Parse the order and shipping date text and add their yyyymmdd keys."""
-    out = df.withColumn("order_date", parse_export_timestamp(F.col("order_date")))
-    out = out.withColumn("shipping_date", parse_export_timestamp(F.col("shipping_date")))
-    return out.withColumn("order_date_key", date_key(F.col("order_date"))).withColumn(
-        "shipping_date_key", date_key(F.col("shipping_date"))
+def with_parsed_dates(df: DataFrame, columns: Sequence[str] = ("order_date", "shipping_date"), fmt: str | None = None) -> DataFrame:
+    """Parse date text columns in place and add a yyyymmdd ``<column>_key`` for each."""
+    out = df
+    for c in columns:
+        out = out.withColumn(c, parse_timestamp(F.col(c), fmt)).withColumn(f"{c}_key", date_key(F.col(c)))
+    return out
+
+
+def fill_unknown(df: DataFrame, sentinels: dict) -> DataFrame:
+    """Replace NULL in each named column by its sentinel, e.g. a missing zipcode by -1."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(sentinels[c])).alias(c) if c in sentinels else F.col(c) for c in df.columns])
+
+
+def with_discount_band(df: DataFrame, rate: str = "order_item_discount_rate") -> DataFrame:
+    return df.withColumn("discount_band", discount_band(F.col(rate)))
+
+
+def with_line_flags(df: DataFrame) -> DataFrame:
+    """0/1 flags per fact line: late (status 'Late delivery'), over promise, at a loss; NULL gives 0."""
+    return (
+        df.withColumn("late", is_late(F.col("delivery_status")).cast("int"))
+        .withColumn("over_promise", over_promise(F.col("days_shipping_real"), F.col("days_shipping_scheduled")).cast("int"))
+        .withColumn("at_loss", at_loss(F.col("order_item_profit")).cast("int"))
     )
 
 
@@ -82,6 +100,5 @@ def clean_export(export: DataFrame, extra_drops: Sequence[str] = ()) -> DataFram
     """
     out = drop_columns(export, PII_COLUMNS, DEAD_COLUMNS, DUPLICATE_COLUMNS, extra_drops)
     out = with_parsed_dates(out)
-    return out.withColumn(
-        "customer_zipcode", F.coalesce(F.col("customer_zipcode").try_cast("int"), F.lit(-1))
-    )
+    out = out.withColumn("customer_zipcode", F.col("customer_zipcode").try_cast("int"))
+    return fill_unknown(out, {"customer_zipcode": -1})

@@ -460,8 +460,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ("decision_tree", models.fit_tree()),
         ("random_forest", models.fit_forest()),
     ]
-    parts = [ml.late_class_metrics(models.score(m, models.test), name) for name, m in fitted]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return ml.compare_models(models, fitted)
 
 
 # Streaming over the arriving export

@@ -160,6 +160,11 @@ def evaluate(
     return lines.groupBy(*by).agg(*aggs) if by else lines.agg(*aggs)
 
 
+def late_deliveries_by_ship_date(star: Star, by: Sequence[str] = ("year", "month"), filters=None) -> DataFrame:
+    """Late lines with date groups and date filters bound to the shipping date instead of the order date."""
+    return evaluate(star, ["late_deliveries"], by, filters, date_role="ship")
+
+
 # Panels
 
 

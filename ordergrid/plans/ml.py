@@ -457,3 +457,12 @@ def late_class_metrics(scored: DataFrame, model_name: str) -> DataFrame:
         r.alias("recall"),
         _f1(p, r).alias("f1"),
     )
+
+
+def compare_models(models: LateModels, fitted: Sequence[tuple[str, object]]) -> DataFrame:
+    """Accuracy and late-class precision, recall and F1 of several fitted models on the same test rows."""
+    parts = [late_class_metrics(models.score(model, models.test), name) for name, model in fitted]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
