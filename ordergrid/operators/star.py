@@ -8,7 +8,7 @@ dimension holds the days actually seen as order or shipping dates.
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,48 +130,50 @@ _BUILDERS = {
 
 
 class Star:
-    """The seven star tables over one cleaned line table, built on first use."""
+    """The seven star tables, each built on first use.
 
-    def __init__(self, clean: DataFrame):
+    Built from one cleaned line table (``clean``), or over tables already
+    stored (``tables``), such as the loaded warehouse, so reports can run on
+    the stored star without rebuilding it from the export.
+    """
+
+    def __init__(self, clean: DataFrame | None = None, tables: Mapping[str, DataFrame] | None = None):
+        if clean is None and not tables:
+            raise ValueError("a star needs a cleaned line table or stored tables")
         self.clean = clean
+        self._tables: dict[str, DataFrame] = dict(tables or {})
+
+    @classmethod
+    def from_tables(cls, tables: Mapping[str, DataFrame]) -> "Star":
+        missing = [t for t in STAR_TABLES if t not in tables]
+        if missing:
+            raise ValueError(f"missing star tables: {missing}")
+        return cls(tables=tables)
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if self.clean is None:
+                raise KeyError(name)
+            self._tables[name] = _BUILDERS[name](self.clean)
+        return self._tables[name]
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STAR_TABLES}
 
-    @cached_property
-    def fact_order_items(self) -> DataFrame:
-        return fact_order_items(self.clean)
-
-    @property
-    def fact(self) -> DataFrame:
-        return self.fact_order_items
-
-    @cached_property
-    def dim_date(self) -> DataFrame:
-        return dim_date(self.clean)
-
-    @cached_property
-    def dim_category(self) -> DataFrame:
-        return dim_category(self.clean)
-
-    @cached_property
-    def dim_department(self) -> DataFrame:
-        return dim_department(self.clean)
-
-    @cached_property
-    def dim_customer(self) -> DataFrame:
-        return dim_customer(self.clean)
-
-    @cached_property
-    def dim_product(self) -> DataFrame:
-        return dim_product(self.clean)
-
-    @cached_property
-    def dim_order(self) -> DataFrame:
-        return dim_order(self.clean)
+    def replace(self, name: str, df: DataFrame) -> "Star":
+        """A star with one table swapped, e.g. to check a table before it is loaded."""
+        out = Star(self.clean, self._tables)
+        out._tables[name] = df
+        return out
+
+    fact_order_items = property(lambda self: self.table("fact_order_items"))
+    fact = property(lambda self: self.table("fact_order_items"))
+    dim_date = property(lambda self: self.table("dim_date"))
+    dim_category = property(lambda self: self.table("dim_category"))
+    dim_department = property(lambda self: self.table("dim_department"))
+    dim_customer = property(lambda self: self.table("dim_customer"))
+    dim_product = property(lambda self: self.table("dim_product"))
+    dim_order = property(lambda self: self.table("dim_order"))
 
 
 def export_star(export: DataFrame, extra_drops=()) -> Star:

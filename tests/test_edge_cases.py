@@ -130,8 +130,7 @@ def test_gate_fails_on_planted_defects(spark):
 
 def test_pii_column_is_found(spark):
     star = export_star(export_frame(spark, [{}]))
-    leaked = star.fact.withColumn("customer_email", F.lit("x"))
-    star.__dict__["fact_order_items"] = leaked
+    star = star.replace("fact_order_items", star.fact.withColumn("customer_email", F.lit("x")))
     report = {r.table_name: r.violations for r in quality.check_pii_columns(star).collect()}
     assert report["fact_order_items"] == 1 and report["dim_customer"] == 0
 

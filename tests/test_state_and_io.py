@@ -93,6 +93,23 @@ def test_star_round_trip_by_name_in_csv_and_parquet(spark, sf001):
             assert a == b, (fmt, name)
 
 
+def test_reports_on_a_stored_star_match_the_built_star(spark, odd):
+    from ordergrid.operators.quality import schema_rules
+    from ordergrid.operators.star import Star, current_star
+    from ordergrid.plans import measures, reports
+
+    built = current_star(read_export(spark, odd))
+    out = _fresh("stored-star-")
+    write_star(built.tables(), out)
+    stored = Star.from_tables(read_star(spark, out))
+    key = lambda df: sorted((tuple(r) for r in df.collect()), key=repr)
+    assert key(reports.monthly_late_change(stored)) == key(reports.monthly_late_change(built))
+    assert key(reports.category_performance(stored)) == key(reports.category_performance(built))
+    assert key(measures.measure_slices(stored)) == key(measures.measure_slices(built))
+    rules = {(r.rule, r.table_name, r.column_name): r.violations for r in schema_rules(stored).collect()}
+    assert rules[("decimal_range", "fact_order_items", "sales")] == 0
+
+
 def test_warehouse_refresh_loads_clean_data_and_refuses_bad(spark):
     clean = export_frame(spark, [{"order_item_id": i, "order_id": 10 + i} for i in range(1, 4)])
     folder = Path(_fresh("wh-"))
