@@ -466,29 +466,30 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # Streaming over the arriving export
 
 
-def _stream(spark: SparkSession, data_dir: str, update, job: str):
-    source = incremental.export_stream(spark, data_dir, glob="order_export.parquet")
-    return incremental.run(spark, source, state_dir(spark, job), update)
+def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.export_stream(spark, data_dir, glob="order_export.parquet")
 
 
 def export_stream_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the export into the current version of every line."""
-    return incremental.current_lines(_stream(spark, data_dir, incremental.lines_update, "export_stream_to_lines"))
+    return incremental.run_lines(spark, _export_stream(spark, data_dir), state_dir(spark, "export_stream_to_lines"))
 
 
 def streaming_monthly_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate per order month, maintained as rows arrive; re-sent lines replace their old version."""
-    return incremental.monthly_late_rate(_stream(spark, data_dir, incremental.lines_update, "streaming_monthly_late_rate"))
+    return incremental.run_monthly_late_rate(
+        spark, _export_stream(spark, data_dir), state_dir(spark, "streaming_monthly_late_rate")
+    )
 
 
 def streaming_fraud_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspected-fraud orders per payment type and order day, by each order's latest status."""
-    return incremental.fraud_by_day(_stream(spark, data_dir, incremental.orders_update, "streaming_fraud_watch"))
+    return incremental.run_fraud_watch(spark, _export_stream(spark, data_dir), state_dir(spark, "streaming_fraud_watch"))
 
 
 def late_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows arriving per ingest day, and how many describe orders placed over 30 days earlier."""
-    return incremental.arrivals_by_day(_stream(spark, data_dir, incremental.arrivals_update, "late_arrival_monitor"))
+    return incremental.run_arrival_monitor(spark, _export_stream(spark, data_dir), state_dir(spark, "late_arrival_monitor"))
 
 
 # Approximate reporting

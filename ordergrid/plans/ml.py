@@ -8,6 +8,7 @@ levels all zero) and promised days, quantity, discount rate and price
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,10 @@ from ordergrid.functions.labels import is_late
 from ordergrid.operators.star import Star
 from ordergrid.session import ensure_checkpoint_dir
 
+# Functions of this module run inside Python workers; send them by value so
+# executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CATEGORICAL = ["shipping_mode", "market", "customer_segment", "category_name"]
 NUMERIC = ["days_shipping_scheduled", "order_item_quantity", "order_item_discount_rate", "order_item_product_price"]
 OUTCOME_COLUMNS = ["delivery_status", "days_shipping_real", "late_delivery_risk"]

@@ -1,23 +1,28 @@
-"""Structured Streaming over the arriving export, with exactly-once state.
-
-Rows arrive as files in a landing folder. Each micro-batch goes through
-``foreachBatch`` to a handler that merges it into state kept as versioned
-Parquet tables (see ``ordergrid.sources.versioned``) and logs the epoch id with
-the commit; a replayed epoch after a restart is recognised and skipped, so no
-row is lost or counted twice. The streaming checkpoint records source
-progress.
-
-Views that depend on the *current* version of a line (or order) are kept up
-to date by deltas: when a newer version replaces a stored one, the old
-version is retracted (-1) and the new one added (+1), and the view's groups
-are summed. Rows arriving months late update their month like any other.
+"""Structured Streaming over the arriving export, exactly once and restartable.
+
+Rows arrive as Parquet files in a landing folder. Every micro-batch goes
+through ``foreachBatch`` to an ``EpochCommitter``:
+
+- the batch's rows are appended to a log partitioned by epoch
+  (``log/epoch=N``); an epoch counts only once its id is in the commit log,
+  so a replayed epoch after a restart overwrites its own folder and is never
+  counted twice, and a stopped one is simply redone;
+- views that depend on the *current* version of a line or order are kept by
+  signed changes: the touched keys' earlier rows are looked up in the log, and
+  where a newer version arrived the old one is retracted (-1) and the new one
+  added (+1) into a small grouped table (months, payment type and day);
+- the current line table is read from the log as each line's newest row.
+
+Writes per micro-batch grow with the batch, not with the table; only the small
+grouped tables are rewritten. Rows arriving months late update their month
+like any other; an older version arriving after a newer one changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergrid.functions.dates import parse_export_timestamp
@@ -26,6 +31,9 @@ from ordergrid.functions.labels import is_fraud, is_late
 from ordergrid.operators.dedup import current_rows, one_per_key
 from ordergrid.sources.versioned import VersionedTables
 
+LINE_COLUMNS = ["order_item_id", "order_id", "order_status", "delivery_status", "late_delivery_risk", "sales", "ingest_time"]
+LOG_COLUMNS = LINE_COLUMNS + ["type", "order_date"]
+
 
 def export_stream(
     spark: SparkSession,
@@ -46,106 +54,134 @@ def export_stream(
     return reader.parquet(landing_dir)
 
 
+def _await(writer, checkpoint: str) -> None:
+    """Process everything available now, in micro-batches, then stop."""
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+class StreamState:
+    """Epoch-partitioned row log plus small versioned tables, under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.tables = VersionedTables(spark, f"{self.root}/state")
+
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/log"
+
+    def committed_log(self) -> DataFrame | None:
+        """Rows of every committed epoch (folders of unfinished epochs are ignored)."""
+        applied = self.tables.applied_tags()
+        if applied is None:
+            return None
+        log = self.spark.read.parquet(self.log_path)
+        return log.join(F.broadcast(applied.withColumnRenamed("tag", "epoch")), "epoch", "left_semi").drop("epoch")
+
+    def append(self, rows: DataFrame, epoch: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.log_path}/epoch={epoch}")
+
+
 class EpochCommitter:
-    """``foreachBatch`` handler: compute new state from a micro-batch and commit it once per epoch."""
+    """``foreachBatch`` handler: append the batch to the log, update views, commit once per epoch."""
 
-    def __init__(self, state: VersionedTables, update: Callable[[DataFrame, VersionedTables], dict[str, DataFrame]]):
+    def __init__(self, state: StreamState, update: Callable[[DataFrame, DataFrame | None, VersionedTables], dict[str, DataFrame]] | None = None):
         self.state = state
         self.update = update
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        applied = self.state.applied_tags()
+        applied = self.state.tables.applied_tags()
         if applied is not None and applied.where(F.col("tag") == epoch_id).limit(1).count() > 0:
             return
-        batch = batch.persist()
+        rows = batch.select(*LOG_COLUMNS).persist()
         try:
-            tables = self.update(batch, self.state)
+            earlier = self.state.committed_log()
+            tables = self.update(rows, earlier, self.state.tables) if self.update else {}
+            self.state.append(rows, epoch_id)
             tags = batch.sparkSession.range(1).select(F.lit(epoch_id).cast("bigint").alias("tag"))
-            self.state.commit(tables, tags)
+            self.state.tables.commit(tables, tags)
         finally:
-            batch.unpersist()
-
-
-def run_to_completion(stream: DataFrame, committer: EpochCommitter, checkpoint: str) -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = (
-        stream.writeStream.foreachBatch(committer)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+            rows.unpersist()
 
 
-def replace_versions(stored: DataFrame | None, incoming: DataFrame, key: str, version: str = "ingest_time"):
-    """Merge incoming rows into stored rows, newest version per key winning.
+class TableCommitter:
+    """``foreachBatch`` handler for grouped streams: replace the touched groups, commit once per epoch."""
 
-    Returns (new state, retracted old rows, added new rows). Copies of the
-    stored version change nothing.
-    """
-    newest = one_per_key(incoming, [key], [F.col(version).desc()])
-    if stored is None:
-        return newest, None, newest
-    old = stored.select(F.col(key).alias("__k"), F.col(version).alias("__v"))
-    cand = newest.join(old, F.col(key) == F.col("__k"), "left")
-    added = cand.where(F.col("__v").isNull() | (F.col(version) > F.col("__v"))).drop("__k", "__v")
-    replaced_keys = added.select(F.col(key).alias("__k"))
-    retracted = stored.join(replaced_keys, F.col(key) == F.col("__k"), "left_semi")
-    state = stored.join(replaced_keys, F.col(key) == F.col("__k"), "left_anti").unionByName(added)
-    return state, retracted, added
+    def __init__(self, tables: VersionedTables, update: Callable[[DataFrame, VersionedTables], dict[str, DataFrame]]):
+        self.tables = tables
+        self.update = update
 
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        applied = self.tables.applied_tags()
+        if applied is not None and applied.where(F.col("tag") == epoch_id).limit(1).count() > 0:
+            return
+        tags = batch.sparkSession.range(1).select(F.lit(epoch_id).cast("bigint").alias("tag"))
+        self.tables.commit(self.update(batch, self.tables), tags)
 
-def apply_deltas(view: DataFrame | None, retracted: DataFrame | None, added: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Add the new rows' contributions to a grouped view and subtract the replaced ones."""
 
-    def contrib(rows: DataFrame, sign: int) -> DataFrame:
-        return rows.select(*keys, *[(F.lit(sign) * expr.cast("bigint")).alias(name) for name, expr in measures])
+def signed_changes(incoming: DataFrame, earlier: DataFrame | None, key: str) -> DataFrame:
+    """-1 for each replaced current version and +1 for each new one, for the keys in ``incoming``.
 
-    delta = contrib(added, 1)
-    if retracted is not None:
-        delta = delta.unionByName(contrib(retracted, -1))
+    ``earlier`` holds the rows of committed epochs. Only the touched keys'
+    earlier rows are read; a key whose newest version did not change emits
+    nothing.
+    """
+    newest = one_per_key(incoming, [key], [F.col("ingest_time").desc()])
+    if earlier is None:
+        return newest.withColumn("change", F.lit(1))
+    touched = newest.select(key)
+    old = current_rows(earlier.select(*incoming.columns).join(touched, key, "left_semi"), key=key)
+    stamps = old.select(key, F.col("ingest_time").alias("__old_time"))
+    cand = newest.join(stamps, key, "left")
+    added = cand.where(F.col("__old_time").isNull() | (F.col("ingest_time") > F.col("__old_time"))).drop("__old_time")
+    retracted = old.join(added.select(key), key, "left_semi")
+    return added.withColumn("change", F.lit(1)).unionByName(retracted.withColumn("change", F.lit(-1)))
+
+
+def add_signed(view: DataFrame | None, changes: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, object]]) -> DataFrame:
+    """Add signed change records into a grouped count table; groups that reach zero disappear."""
+    delta = changes.select(*keys, *[(F.col("change") * expr).cast("bigint").alias(name) for name, expr in measures])
     if view is not None:
         delta = delta.unionByName(view.select(*keys, *[name for name, _ in measures]))
-    # Grouping with NULL-safe keys: NULL months and types form their own groups.
     summed = delta.groupBy(*keys).agg(*[F.sum(name).cast("bigint").alias(name) for name, _ in measures])
-    first = measures[0][0]
-    return summed.where(F.col(first) != 0)
+    return summed.where(F.col(measures[0][0]) != 0)
 
 
 # Current line per order item
 
-LINE_COLUMNS = ["order_item_id", "order_id", "order_status", "delivery_status", "late_delivery_risk", "sales", "ingest_time"]
 
+def run_lines(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Keep every arriving row in the log; returns the current line table."""
+    state = StreamState(spark, root)
+    _await(stream.writeStream.foreachBatch(EpochCommitter(state)), f"{state.root}/checkpoint")
+    return current_lines(state)
 
-def _lines(batch: DataFrame) -> DataFrame:
-    return batch.select(
-        *[to_decimal(F.col(c), 12, 2).alias(c) if c == "sales" else F.col(c) for c in LINE_COLUMNS],
-        "order_date",
-    )
+
+def current_lines(state: StreamState) -> DataFrame:
+    """Newest version per line among the committed rows."""
+    lines = current_rows(state.committed_log().select(*LINE_COLUMNS))
+    return lines.select(*[to_decimal(F.col(c), 12, 2).alias(c) if c == "sales" else F.col(c) for c in LINE_COLUMNS])
 
 
-def lines_update(batch: DataFrame, state: VersionedTables) -> dict[str, DataFrame]:
-    """Keep the newest version of every line and the late counts per order month."""
-    stored = state.read("lines")
-    lines, retracted, added = replace_versions(stored, _lines(batch), "order_item_id")
+def _month_update(rows: DataFrame, earlier: DataFrame | None, tables: VersionedTables) -> dict[str, DataFrame]:
+    changes = signed_changes(rows, earlier, "order_item_id")
     ordered = parse_export_timestamp(F.col("order_date"))
-    months = apply_deltas(
-        state.read("months"),
-        None if retracted is None else retracted.withColumn("year", F.year(ordered)).withColumn("month", F.month(ordered)),
-        added.withColumn("year", F.year(ordered)).withColumn("month", F.month(ordered)),
+    dated = changes.withColumn("year", F.year(ordered)).withColumn("month", F.month(ordered))
+    months = add_signed(
+        tables.read("months"),
+        dated,
         ["year", "month"],
         [("lines", F.lit(1)), ("late_lines", is_late(F.col("delivery_status")).cast("int"))],
     )
-    return {"lines": lines, "months": months}
-
+    return {"months": months}
 
-def current_lines(state: VersionedTables) -> DataFrame:
-    return state.read("lines").select(*LINE_COLUMNS)
 
-
-def monthly_late_rate(state: VersionedTables) -> DataFrame:
-    """Late rate per order month over current lines; unparsable order dates are left out."""
-    months = state.read("months").where(F.col("year").isNotNull())
+def run_monthly_late_rate(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Late rate per order month over current lines, corrected as lines are re-sent."""
+    state = StreamState(spark, root)
+    _await(stream.writeStream.foreachBatch(EpochCommitter(state, _month_update)), f"{state.root}/checkpoint")
+    months = state.tables.read("months").where(F.col("year").isNotNull())
     return months.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
@@ -157,65 +193,55 @@ def monthly_late_rate(state: VersionedTables) -> DataFrame:
 
 # Current status per order
 
-ORDER_COLUMNS = ["order_id", "type", "order_date", "order_status", "ingest_time"]
-
-
-def orders_update(batch: DataFrame, state: VersionedTables) -> dict[str, DataFrame]:
-    """Keep every order's newest row and the fraud counts per payment type and order day."""
-    incoming = batch.select(*ORDER_COLUMNS)
-    orders, retracted, added = replace_versions(state.read("orders"), incoming, "order_id")
 
-    def dated(rows: DataFrame | None) -> DataFrame | None:
-        if rows is None:
-            return None
-        return rows.withColumn("payment_type", F.col("type")).withColumn(
-            "order_day", F.to_date(parse_export_timestamp(F.col("order_date")))
-        )
-
-    days = apply_deltas(
-        state.read("days"),
-        dated(retracted),
-        dated(added),
+def _fraud_update(rows: DataFrame, earlier: DataFrame | None, tables: VersionedTables) -> dict[str, DataFrame]:
+    changes = signed_changes(rows.select("order_id", "ingest_time", "type", "order_date", "order_status"), earlier, "order_id")
+    dated = changes.withColumn("payment_type", F.col("type")).withColumn(
+        "order_day", F.to_date(parse_export_timestamp(F.col("order_date")))
+    )
+    days = add_signed(
+        tables.read("days"),
+        dated,
         ["payment_type", "order_day"],
         [("orders", F.lit(1)), ("fraud_orders", is_fraud(F.col("order_status")).cast("int"))],
     )
-    return {"orders": orders, "days": days}
+    return {"days": days}
 
 
-def fraud_by_day(state: VersionedTables) -> DataFrame:
-    return state.read("days").select("payment_type", "order_day", "orders", "fraud_orders")
+def run_fraud_watch(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Orders and suspected-fraud orders per payment type and order day, by each order's newest row."""
+    state = StreamState(spark, root)
+    _await(stream.writeStream.foreachBatch(EpochCommitter(state, _fraud_update)), f"{state.root}/checkpoint")
+    return state.tables.read("days").select("payment_type", "order_day", "orders", "fraud_orders")
 
 
-# Arrivals per ingest day (purely additive)
+# Arrivals per ingest day
 
 
-def arrivals_update(batch: DataFrame, state: VersionedTables, late_after_days: int = 30) -> dict[str, DataFrame]:
+def arrival_counts(stream: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Streaming counts per ingest day: all rows, rows about orders placed over ``late_after_days`` earlier, unparsable dates."""
     ordered = parse_export_timestamp(F.col("order_date"))
-    counts = batch.groupBy(F.to_date("ingest_time").alias("ingest_day")).agg(
+    late = F.coalesce(F.col("ingest_time") > ordered + F.make_dt_interval(F.lit(late_after_days)), F.lit(False))
+    return stream.groupBy(F.to_date("ingest_time").alias("ingest_day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.coalesce(F.col("ingest_time") > ordered + F.make_dt_interval(F.lit(late_after_days)), F.lit(False))).alias("late_rows"),
+        F.count_if(late).alias("late_rows"),
         F.count_if(ordered.isNull()).alias("unparsable_rows"),
     )
-    stored = state.read("days")
-    if stored is not None:
-        counts = counts.unionByName(stored)
-    days = counts.groupBy("ingest_day").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["rows", "late_rows", "unparsable_rows"]]
-    )
-    return {"days": days}
-
 
-def arrivals_by_day(state: VersionedTables) -> DataFrame:
-    return state.read("days")
 
-
-def run(spark: SparkSession, stream: DataFrame, state_root: str, update) -> VersionedTables:
-    """Run ``update`` over every available micro-batch of ``stream``, with state under ``state_root``."""
-    state = VersionedTables(spark, f"{state_root.rstrip('/')}/state")
-    run_to_completion(stream, EpochCommitter(state, update), f"{state_root.rstrip('/')}/checkpoint")
-    return state
-
-
-def batch_equivalent_lines(export: DataFrame) -> DataFrame:
-    """The same current lines computed in one batch job, for reconciling the stream."""
-    return current_rows(_lines(export)).select(*LINE_COLUMNS)
+def _replace_days(batch: DataFrame, state: VersionedTables) -> dict[str, DataFrame]:
+    """The batch holds the full updated counts of the days it touched; other days keep theirs."""
+    stored = state.read("days")
+    if stored is None:
+        return {"days": batch}
+    kept = stored.join(batch.select("ingest_day"), "ingest_day", "left_anti")
+    return {"days": kept.unionByName(batch)}
+
+
+def run_arrival_monitor(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    root = root.rstrip("/")
+    state = VersionedTables(spark, f"{root}/state")
+    counts = arrival_counts(stream)
+    writer = counts.writeStream.outputMode("update").foreachBatch(TableCommitter(state, _replace_days))
+    _await(writer, f"{root}/checkpoint")
+    return state.read("days").select("ingest_day", "rows", "late_rows", "unparsable_rows")

@@ -42,15 +42,15 @@ def _land_in_batches(spark, data_dir: str, landing: Path, batches: list[int]) ->
 
 
 @pytest.mark.parametrize(
-    "update, view, oracle",
+    "run, oracle",
     [
-        (incremental.lines_update, incremental.current_lines, "export_stream_to_lines"),
-        (incremental.lines_update, incremental.monthly_late_rate, "streaming_monthly_late_rate"),
-        (incremental.orders_update, incremental.fraud_by_day, "streaming_fraud_watch"),
-        (incremental.arrivals_update, incremental.arrivals_by_day, "late_arrival_monitor"),
+        (incremental.run_lines, "export_stream_to_lines"),
+        (incremental.run_monthly_late_rate, "streaming_monthly_late_rate"),
+        (incremental.run_fraud_watch, "streaming_fraud_watch"),
+        (incremental.run_arrival_monitor, "late_arrival_monitor"),
     ],
 )
-def test_stream_restart_gives_the_batch_result(spark, odd, update, view, oracle):
+def test_stream_restart_gives_the_batch_result(spark, odd, run, oracle):
     """Files land batch by batch; the stream stops halfway, restarts and must end where a batch job does."""
     batches = sorted(r.batch_id for r in read_export(spark, odd).select("batch_id").distinct().collect())
     work = Path(_fresh("stream-"))
@@ -60,12 +60,11 @@ def test_stream_restart_gives_the_batch_result(spark, odd, update, view, oracle)
     def source():
         return incremental.export_stream(spark, str(landing), max_files_per_trigger=2, recursive=True)
 
-    incremental.run(spark, source(), str(work / "job"), update)
+    run(spark, source(), str(work / "job"))
     _land_in_batches(spark, odd, landing, batches[len(batches) // 2 :])
-    state = incremental.run(spark, source(), str(work / "job"), update)
-    assert state.latest_version() >= 2
+    result = run(spark, source(), str(work / "job"))
     cols, rows = duckdb_rows(odd, reference_sql.load(oracle))
-    assert_same_rows(view(state), cols, rows)
+    assert_same_rows(result, cols, rows)
 
 
 def test_export_csv_round_trip_keeps_latin1_spaces_and_quotes(spark):
