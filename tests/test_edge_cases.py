@@ -202,3 +202,30 @@ def test_capture_window_skips_missing_calendar_months(spark):
     out = diagnostics.capture_window(current_star(export_frame(spark, rows))).orderBy("month").collect()
     assert [r.trailing_mean for r in out] == [None, 10.0, None]
     assert [r.low for r in out] == [False, False, False]
+
+
+def test_hot_keys_keep_results_whole(spark):
+    """One line re-sent 300 times, one customer and one product on most lines: counts stay exact."""
+    import datetime
+
+    base = datetime.datetime(2016, 3, 1)
+    rows = [
+        {"order_item_id": 1, "order_id": 1, "customer_id": 7, "product_card_id": 9, "order_status": "PENDING",
+         "ingest_time": base + datetime.timedelta(minutes=k)}
+        for k in range(300)
+    ]
+    rows[-1]["order_status"] = "COMPLETE"
+    rows += [
+        {"order_item_id": i, "order_id": i, "customer_id": 7, "product_card_id": 9,
+         "delivery_status": "Late delivery" if i % 2 else "Advance shipping"}
+        for i in range(2, 202)
+    ]
+    export = export_frame(spark, rows).repartition(5)
+    star = current_star(export)
+    assert star.fact.count() == 201
+    assert star.dim_order.where("order_id = 1").first().order_status == "COMPLETE"
+    assert star.dim_customer.count() == 1 and star.dim_product.count() == 1
+    r = reports.delivery_reliability(star.fact).first()
+    assert r.status_late_pct == round(100 * 100 / 201, 1)
+    loss = reports.loss_concentration(star.fact).first()
+    assert (loss.loss_making_products, loss.total_products) == (0, 1)
