@@ -4,7 +4,6 @@ delays, promise re-quoting, settlement and statuses by payment type."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -263,7 +262,3 @@ def unsettled_value_by_market(star: Star, status_buckets: DataFrame) -> DataFram
         F.sum("sales").cast(TOTAL).alias("total_value"),
     )
     return t.withColumn("unsettled_share", ratio(F.col("unsettled_value"), F.col("total_value")))
-
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

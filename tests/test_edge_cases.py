@@ -229,3 +229,33 @@ def test_hot_keys_keep_results_whole(spark):
     assert r.status_late_pct == round(100 * 100 / 201, 1)
     loss = reports.loss_concentration(star.fact).first()
     assert (loss.loss_making_products, loss.total_products) == (0, 1)
+
+
+def test_small_helpers(spark):
+    import datetime
+
+    from ordergrid.functions.labels import pipeline_bucket
+    from ordergrid.operators.clean import fill_unknown, with_line_flags
+
+    rows = [
+        {"order_item_id": 1, "order_date": "1/5/2016 10:00", "order_status": "CLOSED", "delivery_status": "Late delivery",
+         "days_for_shipping_real": 5, "days_for_shipment_scheduled": 4, "order_profit_per_order": -3.0},
+        {"order_item_id": 2, "order_date": "3/5/2016 10:00", "order_status": "ON_HOLD", "customer_zipcode": None},
+        {"order_item_id": 3, "order_date": "3/6/2016 10:00", "order_status": "weird", "delivery_status": None},
+    ]
+    export = export_frame(spark, rows)
+    star = current_star(export)
+    flags = {r.order_item_id: (r.late, r.over_promise, r.at_loss) for r in with_line_flags(star.fact).collect()}
+    assert flags == {1: (1, 1, 1), 2: (0, 0, 0), 3: (0, 0, 0)}
+    buckets = [r.b for r in export.select(pipeline_bucket(F.col("order_status")).alias("b")).orderBy("order_item_id").collect()]
+    assert buckets == ["Settled", "Stuck in pipeline", "Lost"]
+    filled = fill_unknown(export.select("order_item_id", "customer_zipcode"), {"customer_zipcode": -1.0})
+    assert {r.order_item_id: r.customer_zipcode for r in filled.collect()}[2] == -1.0
+    march = diagnostics.within_window(star.dim_order, datetime.datetime(2016, 3, 1), datetime.datetime(2016, 4, 1))
+    assert march.count() == 2
+    conserved = quality.row_conservation(export, star.fact).first()
+    assert conserved.passed and conserved.raw_rows == 3
+    sliced = measures.evaluate(star, ["total_order_lines", "late_deliveries"], ["month"], {"month": [3]}).collect()
+    assert [(r.month, r.total_order_lines, r.late_deliveries) for r in sliced] == [(3, 2, 0)]
+    by_ship = {(r.year, r.month): r.late_deliveries for r in measures.late_deliveries_by_ship_date(star).collect()}
+    assert by_ship[(2016, 2)] == 1
