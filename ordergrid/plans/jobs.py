@@ -177,13 +177,19 @@ def star_join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_refresh(spark: SparkSession, data_dir: str, database: str = "ordergrid_warehouse") -> DataFrame:
     """Gate the star built from every export row, then replace the seven warehouse tables.
 
-    Any failed key, privacy, sign, range or declared rule raises
-    ``QualityGateError`` before anything is written.
+    The star is built once into a staging folder below the checkpoint folder;
+    every check runs on the staged tables, and only if all pass are they
+    loaded, dimensions before the fact. Any failed key, privacy, sign, range or
+    declared rule raises ``QualityGateError`` and nothing is loaded.
     """
-    star = _export_star(spark, data_dir)
-    quality.require_passed(quality.quality_report(star))
-    quality.require_passed(quality.schema_rules(star), label="rule")
-    return load_warehouse(spark, star.tables(), database)
+    export = read_export(spark, data_dir)
+    built = export_star(export)
+    staging = state_dir(spark, "warehouse_staging")
+    write_star(built.tables(), staging)
+    staged = Star(clean=built.clean, tables=read_star(spark, staging))
+    quality.require_passed(quality.quality_report(staged))
+    quality.require_passed(quality.schema_rules(staged), label="rule")
+    return load_warehouse(spark, staged.tables(), database)
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
