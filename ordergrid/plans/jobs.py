@@ -65,6 +65,16 @@ def discount_erosion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.discount_erosion(_current(spark, data_dir).fact)
 
 
+def discount_erosion_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit per line and loss share per category and discount band."""
+    return reports.discount_erosion_by_category(_current(spark, data_dir))
+
+
+def delivery_gap_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean gap between actual and promised days and late rate per market and shipping mode."""
+    return reports.delivery_gap_by_market(_current(spark, data_dir))
+
+
 # Reporting views
 
 

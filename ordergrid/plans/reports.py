@@ -260,3 +260,50 @@ def payment_fraud(star: Star) -> DataFrame:
         "fraud_orders",
         round_ratio(F.col("fraud_orders"), F.col("orders"), 2, 100).alias("fraud_rate_pct"),
     )
+
+
+def discount_erosion_by_category(star: Star) -> DataFrame:
+    """Profit per line and loss share per category name and discount band.
+
+    Shows whether discounting erodes profit alike in every category. Lines
+    join the category dimension (a two-name id counts under both names).
+    """
+    lines = star.fact.join(star.dim_category, "category_id").withColumn(
+        "discount_band", discount_band(F.col("order_item_discount_rate"))
+    )
+    t = lines.groupBy("category_name", "discount_band").agg(
+        _lines().alias("lines"),
+        F.sum("order_item_profit").alias("profit_sum"),
+        F.count("order_item_profit").alias("profit_n"),
+        F.count_if(_loss()).alias("loss"),
+    )
+    return t.select(
+        "category_name",
+        "discount_band",
+        "lines",
+        round_ratio(F.col("profit_sum"), F.col("profit_n"), 2).alias("avg_profit_per_line"),
+        round_ratio(F.col("loss"), F.col("lines"), 1, 100).alias("pct_lines_at_loss"),
+    )
+
+
+def delivery_gap_by_market(star: Star) -> DataFrame:
+    """Promised and actual days, mean gap and late rate per market and shipping mode.
+
+    Checks whether the shipping-mode root cause holds in every market; lines
+    take the market of their order.
+    """
+    both = F.col("days_shipping_real").isNotNull() & F.col("days_shipping_scheduled").isNotNull()
+    lines = star.fact.join(star.dim_order.select("order_id", "market"), "order_id")
+    t = lines.groupBy("market", "shipping_mode").agg(
+        _lines().alias("lines"),
+        F.sum(F.when(both, F.col("days_shipping_real") - F.col("days_shipping_scheduled"))).alias("gap_sum"),
+        F.count_if(both).alias("gap_n"),
+        F.count_if(_late()).alias("late"),
+    )
+    return t.select(
+        "market",
+        "shipping_mode",
+        "lines",
+        round_ratio(F.col("gap_sum"), F.col("gap_n"), 2).alias("avg_delivery_gap_days"),
+        round_ratio(F.col("late"), F.col("lines"), 1, 100).alias("late_rate_pct"),
+    )
