@@ -4,7 +4,7 @@
     python -m ordergrid --list
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written (overwriting PATH).
+written to PATH, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ordergrid", description="Run an order-line analytics job on Spark.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding order_export.parquet and the parameter tables")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; leave unset under spark-submit")
@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, app_name=f"ordergrid {args.job}")
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer.option("header", True).csv(args.out)
         else:

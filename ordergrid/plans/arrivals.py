@@ -88,7 +88,7 @@ def upsert_batches(
     commits = 0
     while max_commits is None or commits < max_commits:
         applied = state.applied_tags()
-        pending = export if applied is None else export.join(applied.withColumnRenamed("tag", "batch_id"), "batch_id", "left_anti")
+        pending = export if applied is None else export.join(applied.select(F.col("tag").alias("batch_id")), "batch_id", "left_anti")
         low = pending.agg(F.min("batch_id")).first()[0]
         if low is None:
             break

@@ -25,6 +25,7 @@ from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_v
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
 from ordergrid.sources.star_store import load_warehouse, read_star, register_views, table_counts, write_star
+from ordergrid.sources.versioned import new_token
 from ordergrid.streaming import incremental
 
 log = logging.getLogger(__name__)
@@ -118,13 +119,14 @@ def export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the star from every export row, write all seven tables and return the fact.
 
-    Tables are written under ``out_dir`` (a fresh folder below the checkpoint
-    folder by default), replacing earlier output; the fact is read back from
-    what was written, one row per export row.
+    Each run writes a new folder (below ``out_dir``, or below the checkpoint
+    folder by default), which replaces earlier output for readers without
+    deleting it; the fact is read back from what was written, one row per
+    export row.
     """
     export = read_export(spark, data_dir)
     star = export_star(export, copies_to_drop(export))
-    target = out_dir or state_dir(spark, "star")
+    target = f"{out_dir.rstrip('/')}/run={new_token()}" if out_dir else state_dir(spark, "star")
     write_star(star.tables(), target)
     written = read_star(spark, target)
     log.info(
@@ -184,7 +186,9 @@ def star_join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.join_orphans(_current(spark, data_dir))
 
 
-def warehouse_full_refresh(spark: SparkSession, data_dir: str, database: str = "ordergrid_warehouse") -> DataFrame:
+def warehouse_full_refresh(
+    spark: SparkSession, data_dir: str, database: str = "ordergrid_warehouse", location_root: str | None = None
+) -> DataFrame:
     """Gate the star built from every export row, then replace the seven warehouse tables.
 
     The star is built once into a staging folder below the checkpoint folder;
@@ -199,7 +203,7 @@ def warehouse_full_refresh(spark: SparkSession, data_dir: str, database: str = "
     staged = Star(clean=built.clean, tables=read_star(spark, staging))
     quality.require_passed(quality.quality_report(staged))
     quality.require_passed(quality.schema_rules(staged), label="rule")
-    return load_warehouse(spark, staged.tables(), database)
+    return load_warehouse(spark, staged.tables(), database, location_root)
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:

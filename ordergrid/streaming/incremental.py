@@ -3,10 +3,10 @@
 Rows arrive as Parquet files in a landing folder. Every micro-batch goes
 through ``foreachBatch`` to an ``EpochCommitter``:
 
-- the batch's rows are appended to a log partitioned by epoch
-  (``log/epoch=N``); an epoch counts only once its id is in the commit log,
-  so a replayed epoch after a restart overwrites its own folder and is never
-  counted twice, and a stopped one is simply redone;
+- the batch's rows are appended to a log partitioned by epoch and attempt
+  (``log/epoch=N/attempt=T``); an attempt counts only once it is in the
+  commit log, so a replayed epoch after a restart is skipped, a stopped one is
+  redone in a new attempt folder, and nothing is counted twice or overwritten;
 - views that depend on the *current* version of a line or order are kept by
   signed changes: the touched keys' earlier rows are looked up in the log, and
   where a newer version arrived the old one is retracted (-1) and the new one
@@ -29,7 +29,7 @@ from ordergrid.functions.dates import parse_export_timestamp
 from ordergrid.functions.exact import ratio, to_decimal
 from ordergrid.functions.labels import is_fraud, is_late
 from ordergrid.operators.dedup import current_rows, one_per_key
-from ordergrid.sources.versioned import VersionedTables
+from ordergrid.sources.versioned import VersionedTables, new_token
 
 LINE_COLUMNS = ["order_item_id", "order_id", "order_status", "delivery_status", "late_delivery_risk", "sales", "ingest_time"]
 LOG_COLUMNS = LINE_COLUMNS + ["type", "order_date"]
@@ -72,15 +72,18 @@ class StreamState:
         return f"{self.root}/log"
 
     def committed_log(self) -> DataFrame | None:
-        """Rows of every committed epoch (folders of unfinished epochs are ignored)."""
+        """Rows of every committed epoch attempt; folders of unfinished attempts are ignored."""
         applied = self.tables.applied_tags()
         if applied is None:
             return None
         log = self.spark.read.parquet(self.log_path)
-        return log.join(F.broadcast(applied.withColumnRenamed("tag", "epoch")), "epoch", "left_semi").drop("epoch")
+        # One row per committed micro-batch; the pruning keeps only committed folders.
+        done = applied.select(F.col("tag").alias("epoch"), F.col("token").alias("attempt"))
+        return log.join(F.broadcast(done), ["epoch", "attempt"], "left_semi").drop("epoch", "attempt")
 
-    def append(self, rows: DataFrame, epoch: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.log_path}/epoch={epoch}")
+    def append(self, rows: DataFrame, epoch: int, token: str) -> None:
+        """Write one attempt of an epoch under its own folder; retries never overwrite."""
+        rows.write.mode("errorifexists").parquet(f"{self.log_path}/epoch={epoch}/attempt={token}")
 
 
 class EpochCommitter:
@@ -98,9 +101,10 @@ class EpochCommitter:
         try:
             earlier = self.state.committed_log()
             tables = self.update(rows, earlier, self.state.tables) if self.update else {}
-            self.state.append(rows, epoch_id)
+            token = new_token()
+            self.state.append(rows, epoch_id, token)
             tags = batch.sparkSession.range(1).select(F.lit(epoch_id).cast("bigint").alias("tag"))
-            self.state.tables.commit(tables, tags)
+            self.state.tables.commit(tables, tags, token)
         finally:
             rows.unpersist()
 
