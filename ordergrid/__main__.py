@@ -13,6 +13,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from ordergrid.plans import jobs
 from ordergrid.session import build_session
 
@@ -42,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("a job name and a data folder are required")
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master, app_name=f"ordergrid {args.job}")
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
@@ -52,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if started_here:
+        spark.stop()
     return 0
 
 
