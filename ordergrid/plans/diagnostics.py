@@ -262,3 +262,29 @@ def unsettled_value_by_market(star: Star, status_buckets: DataFrame) -> DataFram
         F.sum("sales").cast(TOTAL).alias("total_value"),
     )
     return t.withColumn("unsettled_share", ratio(F.col("unsettled_value"), F.col("total_value")))
+
+
+def status_transitions(export: DataFrame) -> DataFrame:
+    """Order status changes seen across re-sent versions of an order.
+
+    Rows are first reduced to one per (order, arrival time), where all lines
+    of an order agree; consecutive versions of an order whose status differs
+    (NULL being a status of its own) form a transition. Per (from, to):
+    transitions, distinct orders and mean days between the two versions.
+    """
+    versions = export.groupBy("order_id", "ingest_time").agg(F.first("order_status", ignorenulls=False).alias("order_status"))
+    # Each order holds a handful of versions, so this window sees few rows per order.
+    w = Window.partitionBy("order_id").orderBy("ingest_time")
+    paired = versions.select(
+        "order_id",
+        F.lag("order_status").over(w).alias("from_status"),
+        F.col("order_status").alias("to_status"),
+        F.lag("ingest_time").over(w).alias("from_time"),
+        F.col("ingest_time").alias("to_time"),
+    ).where(F.col("from_time").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    seconds = F.unix_micros(F.col("to_time").cast("timestamp")) - F.unix_micros(F.col("from_time").cast("timestamp"))
+    return paired.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("order_id").alias("orders"),
+        (F.avg(seconds) / F.lit(86_400_000_000)).cast("double").alias("avg_days_between"),
+    )

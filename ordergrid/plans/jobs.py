@@ -306,6 +306,11 @@ def promise_reset_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.promise_reset_by_market(_current(spark, data_dir), read_table(spark, data_dir, "shipping_promises"))
 
 
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status changes between re-sent versions of orders, with the days between versions."""
+    return diagnostics.status_transitions(read_export(spark, data_dir))
+
+
 def unsettled_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unsettled_value_by_market(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
 
