@@ -269,7 +269,9 @@ def measure_slices(star: Star) -> DataFrame:
     makes distinct-order counts plain counts, then per slice. Additive columns
     sum to the unsliced totals.
     """
-    lines = attach(star, ["market", "customer_segment", "order_status"]).withColumn(
+    # Customers join first and orders last, so lines arrive partitioned by order id,
+    # which the per-(slice, order) aggregate below reuses without another shuffle.
+    lines = attach(star, ["customer_segment", "market", "order_status"]).withColumn(
         "year", key_year(F.col("order_date_key"))
     )
     slice_keys = ["year", "market", "customer_segment", "shipping_mode"]

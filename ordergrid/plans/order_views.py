@@ -113,11 +113,14 @@ def customer_first_order_cohorts(star: Star) -> DataFrame:
     Orders are reduced to one row each (customer, date, late) before the
     per-customer steps, so every shuffle after the first is order-sized.
     """
+    # Joining the order dimension first leaves lines partitioned by order id,
+    # so reducing them to one row per order needs no further shuffle.
     orders = (
-        star.fact.groupBy("order_id", "customer_id")
-        .agg(F.max(is_late(F.col("delivery_status"))).alias("late"))
+        star.fact.select("order_id", "customer_id", "delivery_status")
         .join(star.dim_order.select("order_id", "order_date"), "order_id")
         .where(F.col("order_date").isNotNull())
+        .groupBy("order_id", "customer_id")
+        .agg(F.max(is_late(F.col("delivery_status"))).alias("late"), F.max("order_date").alias("order_date"))
     )
     month_index = F.year("order_date") * 12 + F.month("order_date")
     per_customer = orders.groupBy("customer_id").agg(
