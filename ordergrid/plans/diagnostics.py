@@ -222,18 +222,12 @@ def promise_reset_by_market(star: Star, promises: DataFrame) -> DataFrame:
 
 def status_by_payment(star: Star) -> DataFrame:
     """For every order status, orders of each payment type carrying it, zero rows included."""
-    pairs = (
-        star.fact.select("order_id", "payment_type")
-        .join(star.dim_order.select("order_id", "order_status"), "order_id")
-        .groupBy("order_status", "payment_type")
-        .agg(F.count_distinct("order_id").alias("orders"))
-    )
-    per_type = (
-        star.fact.select("order_id", "payment_type")
-        .join(star.dim_order.select("order_id"), "order_id")
-        .groupBy("payment_type")
-        .agg(F.count_distinct("order_id").alias("type_orders"))
+    # One joined frame feeds both counts, so its shuffles run once and are reused.
+    lines = star.fact.select("order_id", "payment_type").join(
+        star.dim_order.select("order_id", "order_status"), "order_id"
     )
+    pairs = lines.groupBy("order_status", "payment_type").agg(F.count_distinct("order_id").alias("orders"))
+    per_type = lines.groupBy("payment_type").agg(F.count_distinct("order_id").alias("type_orders"))
     # Pivot fills every (status, type) cell, so types a status never uses show 0.
     types = [r.payment_type for r in per_type.select("payment_type").distinct().collect()]
     wide = pairs.groupBy("order_status").pivot("payment_type", types).agg(F.first("orders"))
