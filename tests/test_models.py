@@ -125,3 +125,13 @@ def test_metrics_on_a_fixed_score(spark):
     report = {r.label: r for r in ml.classification_report(df).collect()}
     assert abs(report["late"].recall - 2 / 3) < 1e-12 and report["late"].support == 3
     assert abs(report["macro avg"].precision - (0.5 + 2 / 3) / 2) < 1e-12
+
+
+def test_order_held_out_evaluation_laws(spark, sf001):
+    from ordergrid.plans import jobs
+
+    r = jobs.late_model_grouped_evaluate(spark, sf001).first()
+    features = ml.feature_table(current_star(read_export(spark, sf001))).count()
+    assert r.train_lines + r.test_lines == features
+    assert 0.0 <= r.accuracy <= 1.0
+    assert r.accuracy >= max(r.base_rate, 1 - r.base_rate) - 0.05
