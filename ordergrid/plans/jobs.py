@@ -3,7 +3,10 @@
 ``data_dir`` is a folder of Parquet tables: ``order_export`` (the raw
 order-line export with its arrival columns), ``export_batches`` (the manifest
 of delivered files), ``shipping_promises`` and ``status_buckets``. Each job
-reads what it needs and returns a lazy DataFrame; nothing is collected.
+reads what it needs and returns a DataFrame. Report jobs are lazy; load,
+model and stream jobs do their writing, fitting or streaming when called and
+return a DataFrame over the result. Only small results (probe rows, failed
+checks, label lists, model sums) ever reach the driver.
 
 Reports run on the *current* star: each line's newest version (greatest
 ingest time), cleaned and modelled. Load jobs run on every export row.
