@@ -26,8 +26,9 @@ BANDS = 64
 
 def _shingles(text: str) -> Column:
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    runs = F.transform(words, lambda w, i: F.xxhash64(F.slice(words, i + 1, SHINGLE_WORDS)))
-    return F.slice(runs, 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
+    following = [F.slice(words, i, F.greatest(F.size(words), F.lit(1))).alias(f"w{i}") for i in range(1, SHINGLE_WORDS + 1)]
+    runs = F.slice(F.arrays_zip(*following), 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
+    return F.transform(runs, lambda run: F.xxhash64(run))
 
 
 def _window_keys(shingles: str, known: Column | None = None) -> Column:
@@ -71,4 +72,6 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, con
     ]
     matches = found.select("doc_id", F.filter(F.array(*shares), lambda m: m["containment"] >= containment).alias("matches"))
     best = F.filter("matches", lambda m: ~F.exists("matches", lambda o: (o["license"] == m["license"]) & (o["containment"] > m["containment"])))
-    return matches.select("doc_id", F.explode(F.array_distinct(best)).alias("m")).select("doc_id", "m.license", "m.containment")
+    # the outer form keeps Spark from computing all matches once more in a filter before it
+    rows = matches.select("doc_id", F.explode_outer(F.array_distinct(best)).alias("m"))
+    return rows.where("m is not null").select("doc_id", "m.license", "m.containment")
