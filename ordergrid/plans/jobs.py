@@ -495,6 +495,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export as a stream, whether it is one file or a folder of part files."""
+    folder = f"{data_dir.rstrip('/')}/order_export.parquet"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return incremental.export_stream(spark, folder, glob="*.parquet")
     return incremental.export_stream(spark, data_dir, glob="order_export.parquet")
 
 
