@@ -152,10 +152,16 @@ def evaluate(
     """
     filters = dict(filters or {})
     needs_status = any(m in ("fraud_orders", "fraud_rate", "unsettled_order_value") for m in measures)
-    attributes = list(dict.fromkeys(list(by) + list(filters) + (["order_status"] if needs_status else [])))
-    lines = attach(star, attributes, date_role)
+    shown = list(by) + (["order_status"] if needs_status else [])
+    # a key can have several names (categories do): a semi-join keeps each line once
+    slicers = [a for a in filters if a in _ATTRIBUTE_SOURCES and a not in shown and a not in star.fact.columns]
+    lines = attach(star, list(dict.fromkeys(shown + [a for a in filters if a not in slicers])), date_role)
     for attribute, values in filters.items():
-        lines = lines.where(F.col(attribute).isin(*values))
+        if attribute in slicers:
+            table, key = _ATTRIBUTE_SOURCES[attribute]
+            lines = lines.join(star.table(table).where(F.col(attribute).isin(*values)).select(key), key, "left_semi")
+        else:
+            lines = lines.where(F.col(attribute).isin(*values))
     aggs = [MEASURES[m]().alias(m) for m in measures]
     return lines.groupBy(*by).agg(*aggs) if by else lines.agg(*aggs)
 
