@@ -14,6 +14,7 @@ from ordergrid.llm.columns import add_columns
 from ordergrid.session import ensure_checkpoint_dir
 
 BUCKETS = 8192
+#: Two or three letters, so there are fewer than 19,000 different codes.
 DECLARED = re.compile(rb"<html[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.I)
 MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
 #: Neighbouring trigrams overlap, so each counts for this share of an independent one.
@@ -83,12 +84,13 @@ def identify_languages(pages: DataFrame, docs: DataFrame, strength: float = 10.0
     whole = by_suffix.agg(added).first()[0] or [0] * n
     overall = F.array(*[F.lit((x + 1) / (sum(whole) + n)) for x in whole])
     priors = by_host.join(by_suffix.select("suffix", smooth(F.col("counts"), overall).alias("suffix_prior")), "suffix").select("host", "counts", "suffix_prior")
+    priors = priors.checkpoint()  # read back, so that the join below can split the pages of a very large host
     trust = scored.where("declared is not null").groupBy("declared").agg(counts.alias("declared_counts"))
     likely = F.transform("declared_counts", lambda x, i: F.log((x + 0.5) / (F.get(F.array(*[F.lit(float(x)) for x in whole]), i) + 1.0)))
 
     own = lambda i: F.when(F.col("guess") == i + 1, 1.0).otherwise(0.0)
     others = F.transform("counts", lambda x, i: x - own(i))
-    joined = scored.join(priors, "host", "left").join(trust.select("declared", likely.alias("declared_log")), "declared", "left")
+    joined = scored.join(priors, "host", "left").join(F.broadcast(trust.select("declared", likely.alias("declared_log"))), "declared", "left")
     joined = joined.withColumn("prior", smooth(others, F.col("suffix_prior")))
     logs = F.transform("scores", lambda s, i: s + F.log(F.get("prior", i)) + F.coalesce(F.get("declared_log", i), F.lit(0.0)))
     result = joined.withColumn("logs", logs).withColumn("top", F.array_max("logs"))
