@@ -194,6 +194,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
     linked = connected_components(fingerprint_links(first, distance)).withColumnRenamed("node", "simhash")
     lowest = linked.join(first, "simhash").groupBy("component").agg(F.min("first_id").alias("lowest"))
     labels = first.join(linked.join(lowest, "component"), "simhash", "left").select("simhash", F.coalesce("lowest", "first_id").alias("component_id"))
+    labels = labels.checkpoint()  # read back, so that the join below can split the rows of one very common fingerprint
     return marked.join(labels, "simhash").select("doc_id", "simhash", "component_id")
 
 
