@@ -95,32 +95,45 @@ def within_window(lines: DataFrame, start, end, date_column: str = "order_date")
 def uniformity_spread(star: Star) -> DataFrame:
     """Late rate, margin and discount per market, segment, category and weekday, with spreads.
 
-    The four dimensions are evaluated in one grouping-sets aggregate over
-    the joined lines; each dimension's spread is the max minus min of its
-    member rows.
+    Lines are summed per key before categories and dates get their names, so
+    the fact isn't shuffled for these small dimensions, and a category id with
+    several names counts under each of them without touching the other
+    dimensions. Each dimension's spread is the max minus min of its member rows.
     """
-    lines = (
-        star.fact.join(star.dim_order.select("order_id", "market"), "order_id", "left")
-        .join(star.dim_customer.select("customer_id", F.col("customer_segment").alias("segment")), "customer_id", "left")
-        .join(star.dim_category.select("category_id", F.col("category_name").alias("category")), "category_id", "left")
-        .join(
-            star.dim_date.select(F.col("date_key").alias("order_date_key"), F.col("day_of_week").alias("weekday")),
-            "order_date_key",
-            "left",
-        )
+    lines = star.fact.join(star.dim_order.select("order_id", "market"), "order_id", "left").join(
+        star.dim_customer.select("customer_id", F.col("customer_segment").alias("segment")), "customer_id", "left"
     )
-    dims = ["market", "segment", "category", "weekday"]
+    keys = {"market": "market", "segment": "segment", "category": "category_id", "weekday": "order_date_key"}
     stacked = lines.select(
-        F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("value")) for d in dims])).alias("d"),
+        F.explode(
+            F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(k).cast("string").alias("key")) for d, k in keys.items()])
+        ).alias("d"),
         "delivery_status",
         "sales",
         "order_item_profit",
         "order_item_discount_rate",
-    ).where(F.col("d.value").isNotNull())
-    members = stacked.groupBy(F.col("d.dimension").alias("dimension"), F.col("d.value").alias("value")).agg(
-        ratio(F.count_if(is_late(F.col("delivery_status"))), F.count(F.lit(1))).alias("late_rate"),
-        ratio(F.sum("order_item_profit"), F.sum("sales")).alias("net_margin"),
-        ratio(F.sum("order_item_discount_rate"), F.count("order_item_discount_rate")).alias("avg_discount_rate"),
+    ).where(F.col("d.key").isNotNull())
+    sums = stacked.groupBy("d.dimension", "d.key").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_late(F.col("delivery_status"))).alias("late"),
+        F.sum("order_item_profit").alias("profit"),
+        F.sum("sales").alias("sales"),
+        F.sum("order_item_discount_rate").alias("rates"),
+        F.count("order_item_discount_rate").alias("rated"),
+    )
+    named = [
+        sums.where("dimension in ('market', 'segment')").withColumn("value", F.col("key")),
+        sums.where("dimension = 'category'").join(
+            star.dim_category.select(F.col("category_id").cast("string").alias("key"), F.col("category_name").alias("value")), "key"
+        ),
+        sums.where("dimension = 'weekday'").join(
+            star.dim_date.select(F.col("date_key").cast("string").alias("key"), F.col("day_of_week").alias("value")), "key"
+        ),
+    ]
+    members = named[0].unionByName(named[1]).unionByName(named[2]).where(F.col("value").isNotNull()).groupBy("dimension", "value").agg(
+        ratio(F.sum("late"), F.sum("lines")).alias("late_rate"),
+        ratio(F.sum("profit").cast(TOTAL), F.sum("sales").cast(TOTAL)).alias("net_margin"),
+        ratio(F.sum("rates"), F.sum("rated")).alias("avg_discount_rate"),
     )
     spreads = members.groupBy("dimension").agg(
         *[(F.max(c) - F.min(c)).alias(c) for c in ["late_rate", "net_margin", "avg_discount_rate"]]

@@ -138,6 +138,23 @@ def attach(star: Star, attributes: Sequence[str], date_role: str = "order", how:
     return lines
 
 
+def sliced_lines(
+    star: Star, shown: Sequence[str], filters: Mapping[str, Sequence] | None = None, date_role: str = "order"
+) -> DataFrame:
+    """Fact lines with the ``shown`` attributes that meet all ``filters`` (attribute to allowed values)."""
+    filters = dict(filters or {})
+    # a key can have several names (categories do): a semi-join keeps each line once
+    slicers = [a for a in filters if a in _ATTRIBUTE_SOURCES and a not in shown and a not in star.fact.columns]
+    lines = attach(star, list(dict.fromkeys([*shown, *(a for a in filters if a not in slicers)])), date_role)
+    for attribute, values in filters.items():
+        if attribute in slicers:
+            table, key = _ATTRIBUTE_SOURCES[attribute]
+            lines = lines.join(star.table(table).where(F.col(attribute).isin(*values)).select(key), key, "left_semi")
+        else:
+            lines = lines.where(F.col(attribute).isin(*values))
+    return lines
+
+
 def evaluate(
     star: Star,
     measures: Sequence[str],
@@ -150,18 +167,8 @@ def evaluate(
     ``filters`` maps an attribute to its allowed values; slicers flow from the
     dimension to the fact. ``date_role`` dates lines by order or ship date.
     """
-    filters = dict(filters or {})
     needs_status = any(m in ("fraud_orders", "fraud_rate", "unsettled_order_value") for m in measures)
-    shown = list(by) + (["order_status"] if needs_status else [])
-    # a key can have several names (categories do): a semi-join keeps each line once
-    slicers = [a for a in filters if a in _ATTRIBUTE_SOURCES and a not in shown and a not in star.fact.columns]
-    lines = attach(star, list(dict.fromkeys(shown + [a for a in filters if a not in slicers])), date_role)
-    for attribute, values in filters.items():
-        if attribute in slicers:
-            table, key = _ATTRIBUTE_SOURCES[attribute]
-            lines = lines.join(star.table(table).where(F.col(attribute).isin(*values)).select(key), key, "left_semi")
-        else:
-            lines = lines.where(F.col(attribute).isin(*values))
+    lines = sliced_lines(star, list(by) + (["order_status"] if needs_status else []), filters, date_role)
     aggs = [MEASURES[m]().alias(m) for m in measures]
     return lines.groupBy(*by).agg(*aggs) if by else lines.agg(*aggs)
 
@@ -216,10 +223,7 @@ def discount_panel(star: Star, filters=None) -> DataFrame:
 
 def geography_panel(star: Star, filters=None) -> DataFrame:
     """Late rate per (market, destination country), plus one row per market."""
-    lines = attach(star, ["market", "order_country"] + list((filters or {}).keys()))
-    for attribute, values in (filters or {}).items():
-        lines = lines.where(F.col(attribute).isin(*values))
-    rolled = lines.rollup("market", "order_country").agg(
+    rolled = sliced_lines(star, ["market", "order_country"], filters).rollup("market", "order_country").agg(
         F.grouping_id().alias("gid"),
         total_order_lines().alias("lines"),
         MEASURES["late_delivery_rate"]().alias("late_rate"),

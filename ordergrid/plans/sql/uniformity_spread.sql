@@ -2,13 +2,14 @@
 WITH
 -- include: current_star
 , l AS (
-    SELECT f.*, o.market, c.customer_segment AS segment, k.category_name AS category, d.day_of_week AS weekday
+    SELECT f.*, o.market, c.customer_segment AS segment, d.day_of_week AS weekday
     FROM fact f LEFT JOIN dim_order o ON f.order_id = o.order_id LEFT JOIN dim_customer c ON f.customer_id = c.customer_id
-    LEFT JOIN dim_category k ON f.category_id = k.category_id LEFT JOIN dim_date d ON f.order_date_key = d.date_key
+    LEFT JOIN dim_date d ON f.order_date_key = d.date_key
 ), s AS (
     SELECT 'market' AS dimension, market AS value, * FROM l WHERE market IS NOT NULL
     UNION ALL SELECT 'segment', segment, * FROM l WHERE segment IS NOT NULL
-    UNION ALL SELECT 'category', category, * FROM l WHERE category IS NOT NULL
+    UNION ALL SELECT 'category', k.category_name, l.* FROM l JOIN dim_category k ON l.category_id = k.category_id
+    WHERE k.category_name IS NOT NULL
     UNION ALL SELECT 'weekday', weekday, * FROM l WHERE weekday IS NOT NULL
 ), v AS (
     SELECT dimension, value, sum(late) / count(*) AS late_rate, sum(order_item_profit) / sum(sales) AS net_margin,

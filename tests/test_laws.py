@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordergrid.operators.star import current_star
-from ordergrid.plans import jobs, measures, reports
+from ordergrid.plans import diagnostics, jobs, measures, reports
 from ordergrid.sources.export import read_export
+from tests.rows import export_frame
 
 
 def _rows(df):
@@ -56,6 +57,17 @@ def test_measure_slices_sum_to_the_totals(spark, odd):
     assert tuple(sliced) == tuple(whole)
 
 
+def test_a_category_with_several_names_counts_its_lines_once(spark):
+    late = {"delivery_status": "Late delivery"}
+    star = current_star(export_frame(spark, [{"category_name": "Tea"} | late, {"category_name": "Tea "}, {"category_id": 2, "category_name": "Maps"}]))
+    both = {"category_name": ["Tea", "Tea "]}
+    assert measures.evaluate(star, ["total_order_lines"], filters=both).first()[0] == 2
+    assert [r.lines for r in measures.geography_panel(star, both).where("level = 'market'").collect()] == [2]
+    spread = diagnostics.uniformity_spread(star).where("dimension = 'market' and kind = 'value'").first()
+    panel = measures.geography_panel(star).where("level = 'market'").first()
+    assert spread.late_rate == panel.late_rate == pytest.approx(1 / 3)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
