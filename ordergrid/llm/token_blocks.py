@@ -5,9 +5,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -86,24 +88,35 @@ def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, list[int]]]:
     return Tokenizer.from_str(definition), {}
 
 
-def encode_words(texts: list[str], definition: str) -> list[list[int]]:
-    """Ids of whole texts for a tokenizer that drops white space: each distinct word is encoded once and remembered."""
+def encode_words(texts: list[bytes], definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of whole texts in a row, and where each text's ids start and end.
+
+    For a tokenizer that drops white space: each distinct word is encoded once and remembered.
+    """
     tokenizer, known = _tokenizer(definition)
     if len(known) > 500_000:
         known.clear()
-    split = [t.replace("\n", " ").split(" ") for t in texts]
-    new = list({w for words in split for w in words if w not in known})
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch(new, add_special_tokens=False)), strict=True))
-    return [[i for w in words for i in known[w]] for words in split]
+    words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.binary()).cast(pa.string()), "\n", " "), " ")
+    coded = words.flatten().dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    new = [w for w in distinct if w not in known]
+    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+    pieces = [known[w] for w in distinct]
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    pool, starts = np.fromiter(chain.from_iterable(pieces), np.int32), np.cumsum(sizes) - sizes
+    which = coded.indices.to_numpy()
+    edges = np.cumsum(np.r_[0, sizes[which]])
+    ids = pool[np.repeat(starts[which] - edges[:-1], sizes[which]) + np.arange(edges[-1])]
+    return ids, edges[words.offsets.to_numpy()]
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """``docs`` with ``ids``, each list closed by ``end_id``; null is an empty text."""
 
     def encode(texts: list[bytes]) -> list:
-        rows = [[*ids, end_id] for ids in encode_words([t.decode() for t in texts], definition)]
-        flat = np.fromiter((i for r in rows for i in r), np.int32)
-        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, rows)]), pa.int32()), pa.array(flat))]
+        ids, edges = encode_words(texts, definition)
+        closed = np.insert(ids, edges[1:], end_id)
+        return [pa.ListArray.from_arrays(pa.array(edges + np.arange(len(edges)), pa.int32()), pa.array(closed, pa.int32()))]
 
     return add_columns(docs, "text", {"ids": "array<int>"}, encode)
 
