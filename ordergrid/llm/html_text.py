@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 
 from pyspark.sql import DataFrame
 
@@ -20,30 +20,59 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "
 OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 CONTENT = {"article", "main"}
 OUTSIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|form|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Class names that tell of a page's layout or an article's topics, not of the element's own part.
+STATE_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|is|no|with|without|category|tag)-\S*", re.I)
+MAIN_ROLE = re.compile(r"role\s*=\s*[\"']?main\b", re.I)
 CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?=$|[\s_-])", re.I)
 
 
 class Block:
     """A run of text without a block border, with what is known of its surroundings."""
 
-    __slots__ = ("text", "linked", "parent", "tag", "outside", "content")
+    __slots__ = ("text", "linked", "parent", "tag", "marks", "articles", "outside", "content")
 
     def __init__(self, text: str, linked: int, path: list[tuple[str, int, bool, bool]]):
         self.text, self.linked = text, linked
         holders = [p for p in path if p[0] not in INLINE]
         self.tag = holders[-1][0] if holders else ""
         self.parent = holders[-2][1] if len(holders) > 1 else 0
-        # an article's own header holds its title: only what lies inside the content counts against it there
-        self.outside = sum(p[2] for p in path)
+        self.marks = [p[1] for p in path if p[2]]
+        self.articles = [p[1] for p in path if p[0] == "article"]
+        self.outside = bool(self.marks)
         self.content = any(p[3] for p in path)
 
 
+def ignore_wrappers(blocks: list[Block], around_main: set[int], around_article: dict[int, list[int]], forms: set[int]) -> None:
+    """Takes back the marks of elements that wrap the page's content instead of standing beside it.
+
+    These are elements around a main element, those around the longest article unless more
+    unmarked text stands outside them, and forms that hold nearly the whole page.
+    """
+    for block in blocks:
+        block.marks = [m for m in block.marks if m not in around_main]
+    sizes: Counter[int] = Counter()
+    words = [len(block.text.split()) for block in blocks]
+    for block, n in zip(blocks, words, strict=True):
+        for number in {*block.marks, *block.articles[:1]}:
+            sizes[number] += n
+    wrappers = {f for f in forms if sizes[f] > 0.9 * sum(words)}
+    if around_article and not around_main:
+        plain = sum(n for block, n in zip(blocks, words, strict=True) if wrappers.issuperset(block.marks))
+        longest = max(around_article, key=lambda a: sizes[a])
+        wrappers.update(m for m in around_article[longest] if sizes[m] > plain)
+    for block in blocks:
+        block.outside = any(m not in wrappers for m in block.marks)
+
+
 def page_blocks(page: str) -> list[Block]:
     """Shown text of a page in order, cut at every block element; unclosed elements end with their parent."""
     blocks: list[Block] = []
     path: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     linked, hidden, number, at = 0, 0, 0, 0
+    around_main: set[int] = set()
+    around_article: dict[int, list[int]] = {}
+    forms: set[int] = set()
 
     def finish() -> None:
         nonlocal linked
@@ -89,11 +118,18 @@ def page_blocks(page: str) -> list[Block]:
                         break
             number += 1
             names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(match[3])) if match[3] else ""
-            outside = name in OUTSIDE or bool(names and OUTSIDE_NAMES.search(names))
+            outside = name in OUTSIDE or bool(names and name not in ("html", "body") and OUTSIDE_NAMES.search(STATE_NAMES.sub("", names)))
             path.append((name, number, outside, name in CONTENT or bool(names and CONTENT_NAMES.search(names))))
             hidden += name in HIDDEN
+            if name == "form":
+                forms.add(number)
+            if not hidden and (name == "main" or (names and MAIN_ROLE.search(match[3]))):
+                around_main.update(p[1] for p in path)
+            elif not hidden and name == "article" and not any(p[0] == "article" for p in path[:-1]):
+                around_article[number] = [p[1] for p in path if p[2]]
     add(page[at:])
     finish()
+    ignore_wrappers(blocks, around_main, around_article, forms)
     return blocks
 
 
@@ -101,7 +137,7 @@ def costs(block: Block) -> tuple[float, float]:
     """Cost of calling a block boilerplate, and of calling it content."""
     words = len(block.text.split())
     content = 1.0 + min(words, 40) / 10 + 4 * block.content + (block.tag in ("p", "h1", "h2", "h3", "pre", "blockquote"))
-    boilerplate = 1.0 + 12 * bool(block.outside) + 4 * block.linked / len(block.text) * (not block.content)
+    boilerplate = 1.0 + 12 * block.outside + 4 * block.linked / len(block.text) * (not block.content)
     return content, boilerplate
 
 
@@ -148,7 +184,7 @@ def main_text(page: str, next_to: float = 0.5, same_parent: float = 0.5) -> str:
     of, edges, last = [], [], None
     for block in blocks:
         content, boilerplate = costs(block)
-        kind = (bool(block.outside), block.content, block.parent, content > boilerplate)
+        kind = (block.outside, block.content, block.parent, content > boilerplate)
         if kind == last:
             nodes[-1][0] += content
             nodes[-1][1] += boilerplate

@@ -128,6 +128,24 @@ def test_main_text_leaves_the_rest_of_the_page_out():
     assert html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<html class="no-ads"><body class="sidebar has-menu">{menu}<article><p>{text}</article>{aside}</body></html>',
+        '<body class="sidebar">{menu}<div><p>{text}</div>{aside}',
+        '<body><form id="form1" action="/">{menu}<article><p>{text}</article>{aside}</form>',
+        '<body><form id="form1" action="/">{menu}<div><p>{text}</div>{aside}</form>',
+        '<body>{menu}<div class="widget"><div role="main"><p>{text}</div>{aside}</div>',
+        '<body>{menu}<div class="page has-sidebar"><div><p>{text}</div>{aside}</div>',
+        '<body>{menu}<main class="form"><p>{text}</main>{aside}',
+    ],
+)
+def test_marked_wrappers_keep_their_content(page):
+    text = prose(4, 60)
+    around = {"menu": "<nav><a href=x>Home</a></nav>", "aside": "<aside><article><p>Read this too</article></aside><div id=comments><article>Nice!</article></div>"}
+    assert html_text.main_text(page.format(text=text, **around)) == text
+
+
 def test_licenses(spark):
     rows = [(1, prose(1, 50) + " Released under the MIT License. " + prose(2, 50)), (2, prose(3, 90)), (3, None), (4, "Licensed under the Apache License, Version 2.0.")]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
