@@ -14,6 +14,8 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content isn't shown text.
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title"}
+#: Elements that leave an open head open; any other one, or text, ends it.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 RAW = {"script", "style", "textarea", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -82,8 +84,19 @@ def page_blocks(page: str) -> list[Block]:
         parts.clear()
         linked = 0
 
+    def end_head(body: bool = False) -> None:
+        """Ends a head without end tag; a body also ends what is still open in the head."""
+        nonlocal hidden
+        for i, p in enumerate(path):
+            if p[0] == "head" and (body or i == len(path) - 1):
+                hidden -= sum(q[0] in HIDDEN for q in path[i:])
+                del path[i:]
+                break
+
     def add(text: str) -> None:
         nonlocal linked
+        if hidden and path[-1][0] == "head" and text.strip():
+            end_head()
         if text and not hidden:
             text = html.unescape(text)
             parts.append(text)
@@ -99,12 +112,14 @@ def page_blocks(page: str) -> list[Block]:
             finish()
         elif name == "br":
             add(" ")
+        if hidden and (name == "body" or (name not in IN_HEAD and not match[1])):
+            end_head(name == "body")
         if match[1]:
             places = [i for i, p in enumerate(path) if p[0] == name]
             if places and not (name in INLINE and any(p[0] not in INLINE for p in path[places[-1] :])):
                 hidden -= sum(p[0] in HIDDEN for p in path[places[-1] :])
                 del path[places[-1] :]
-        elif name not in VOID:
+        elif name not in VOID and not (name == "head" and any(p[0] != "html" for p in path)):
             if name in RAW:
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)

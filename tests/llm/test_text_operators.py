@@ -146,6 +146,12 @@ def test_marked_wrappers_keep_their_content(page):
     assert html_text.main_text(page.format(text=text, **around)) == text
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", "<noscript><body>", "<img src=x>", "", "</head><body>", "<style>p {}</style></head>"])
+def test_head_without_end_tag(start):
+    text = prose(5, 60)
+    assert html_text.main_text(f"<html><head><meta charset=utf-8><title>T</title><noscript>Off</noscript>{start}{text}") == text
+
+
 def test_licenses(spark):
     rows = [(1, prose(1, 50) + " Released under the MIT License. " + prose(2, 50)), (2, prose(3, 90)), (3, None), (4, "Licensed under the Apache License, Version 2.0.")]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
