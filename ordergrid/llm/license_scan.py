@@ -2,21 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-#: Published notices, each under the short name of its licence.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-]
+from ordergrid.llm.license_notices import NOTICES
+
 SHINGLE_WORDS = 5
 #: A window has this many shingles and begins half as many after the one before.
 WINDOW = 8
@@ -24,14 +16,15 @@ WINDOW = 8
 BANDS = 64
 
 
-def _shingles(text: str) -> Column:
-    words = F.filter(F.split(F.lower(F.coalesce(F.col(text).cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+def _shingles(text: str | Column) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    words = F.filter(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     following = [F.slice(words, i, F.greatest(F.size(words), F.lit(1))).alias(f"w{i}") for i in range(1, SHINGLE_WORDS + 1)]
     runs = F.slice(F.arrays_zip(*following), 1, F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(0)))
     return F.transform(runs, lambda run: F.xxhash64(run))
 
 
-def _window_keys(shingles: str, known: Column | None = None) -> Column:
+def _window_keys(shingles: str, known: str | None = None) -> Column:
     """Band keys of all windows, or of those with a known shingle: others can't match."""
     starts = F.sequence(F.lit(0), F.greatest(F.size(shingles) - 1, F.lit(0)), F.lit(WINDOW // 2))
     windows = F.transform(starts, lambda s: F.slice(shingles, s + 1, WINDOW))
@@ -42,35 +35,44 @@ def _window_keys(shingles: str, known: Column | None = None) -> Column:
     return F.array_distinct(F.flatten(keys))
 
 
-def _numbers(values: list[int]) -> Column:
-    """A constant array, written as text so that the plan stays small."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+def _among(values: set[int]) -> str:
+    """The condition that ``h`` is one of many numbers, looked up by hash."""
+    return f"h IN ({','.join(f'{v}L' if v > -(1 << 63) else 'bigint(-9223372036854775808)' for v in sorted(values))})"
+
+
+def _constant(rows: list[Row]) -> Column:
+    """Rows of text and number lists as one constant array, which Spark builds once and not for each document."""
+
+    def value(x: str | list[int]) -> str:
+        return f"'{x}'" if isinstance(x, str) else f"cast(split('{','.join(map(str, x))}', ',') as array<bigint>)"
+
+    structs = (", ".join(f"'{name}', {value(x)}" for name, x in row.asDict().items()) for row in rows)
+    return F.expr(f"array({', '.join(f'named_struct({s})' for s in structs)})")
 
 
-def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, containment: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, list[str]]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """``doc_id``, ``license`` and ``containment`` for every licence whose notice a document holds.
 
     ``containment`` is the share of a notice's five-word shingles found in the
-    text; the best notice of a licence counts. Texts without a notice, null and
+    text; the best notice of a licence counts. The passages that hold a licence's
+    name and version must be there in full. Texts without a notice, null and
     empty ones included, give no rows, and repeated rows give theirs again.
     """
     spark = docs.sparkSession
-    templates = spark.createDataFrame(notices, "license string, text string").withColumn("shingles", F.array_distinct(_shingles("text")))
+    templates = spark.createDataFrame(notices, "license string, text string, passages array<string>").coalesce(1)
+    templates = templates.select(
+        "license", F.array_distinct(_shingles("text")).alias("shingles"), F.array_distinct(F.flatten(F.transform("passages", _shingles))).alias("needed")
+    )
     templates = templates.where(F.size("shingles") > 0).withColumn("keys", _window_keys("shingles")).collect()
-    known = _numbers(sorted({h for t in templates for h in t.shingles}))
-    found = docs.select("doc_id", _shingles("text").alias("shingles")).where(F.arrays_overlap("shingles", known))
-    found = found.withColumn("keys", _window_keys("shingles", known))
-    shares = [
-        F.struct(
-            F.when(
-                F.arrays_overlap("keys", _numbers(t["keys"])),
-                F.size(F.array_intersect("shingles", _numbers(t.shingles))) / F.lit(len(t.shingles)),
-            ).alias("containment"),
-            F.lit(t.license).alias("license"),
-        )
-        for t in templates
-    ]
-    matches = found.select("doc_id", F.filter(F.array(*shares), lambda m: m["containment"] >= containment).alias("matches"))
+    # a text with a notice has all words of its passages: one of each, the longest, rules most texts out cheaply
+    rare = sorted({max(re.findall(r"\w+", p[0].lower()), key=len) for _, _, p in notices})
+    known = {h for t in templates for h in (*t.shingles, *t.needed)}
+    found = docs.where(F.lower(F.col("text").cast("string")).rlike("|".join(rare))).select("doc_id", _shingles("text").alias("shingles"))
+    found = found.withColumn("hits", F.array_distinct(F.expr(f"filter(shingles, h -> {_among(known)})"))).where(F.size("hits") > 0)
+    found = found.select("doc_id", "hits", _window_keys("shingles", "hits").alias("keys"))
+    retrieved = F.filter(_constant(templates), lambda t: (F.size(F.array_except(t["needed"], F.col("hits"))) == 0) & F.arrays_overlap(t["keys"], F.col("keys")))
+    shares = F.transform(retrieved, lambda t: F.struct((F.size(F.array_intersect(t["shingles"], F.col("hits"))) / F.size(t["shingles"])).alias("containment"), t["license"].alias("license")))
+    matches = found.select("doc_id", F.filter(shares, lambda m: m["containment"] >= containment).alias("matches"))
     best = F.filter("matches", lambda m: ~F.exists("matches", lambda o: (o["license"] == m["license"]) & (o["containment"] > m["containment"])))
     # the outer form keeps Spark from computing all matches once more in a filter before it
     rows = matches.select("doc_id", F.explode_outer(F.array_distinct(best)).alias("m"))

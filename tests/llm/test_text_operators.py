@@ -158,6 +158,21 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (4, "Apache-2.0")}
 
 
+def test_licenses_of_one_family(spark):
+    header = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation{} version {} of the License, or (at your option) any later version."
+    texts = {
+        header.format(";", "General", "; either", "2"): "GPL-2.0",
+        header.format(":", "General", ", either", "3"): "GPL-3.0",
+        header.format(":", "Affero General", ", either", "3"): "AGPL-3.0",
+        header.format(":", "Lesser General", ", either", "3"): "LGPL-3.0",
+        "It is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "We compared the GNU General Public License, version 3 with others.": None,
+    }
+    rows = [(i, f"{prose(i, 40)}. {t} {prose(i + 50, 40)}") for i, t in enumerate(texts)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, name in enumerate(texts.values()) if name]
+
+
 def test_fingerprints_and_radius_search(spark, docs):
     prints = fingerprints.text_fingerprints(docs, ["doc_id"])
     by_id = {r.doc_id: r.fingerprint for r in prints.collect()}
