@@ -18,7 +18,14 @@ CREATIVE_COMMONS = {
 NAMES = [
     ("Apache-2.0", ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License", "Apache 2.0"]),
     ("MIT", ["the MIT License", "an MIT License", "the terms of the MIT License"]),
+    ("ISC", ["the ISC License", "an ISC License"]),
     ("BSD", ["the BSD License", "a BSD License", "a BSD-style License", "the BSD 2-Clause", "the BSD 3-Clause", "the 2-Clause BSD License", "the 3-Clause BSD License", "the New BSD License"]),
+    ("BSL-1.0", ["the Boost Software License, Version 1.0", "the Boost Software License 1.0"]),
+    ("Zlib", ["the zlib License", "the zlib/libpng License"]),
+    ("Unlicense", ["the Unlicense License"]),
+    ("CC0-1.0", ["CC0 1.0", "the CC0 1.0", "the Creative Commons CC0 1.0", "the Creative Commons Zero v1.0"]),
+    *[(f"MPL-{v}", [f"the Mozilla Public License, Version {v}", f"the Mozilla Public License {v}", f"the Mozilla Public License, v. {v}", f"the Mozilla Public License v{v}", f"the MPL {v}", f"MPL {v}"]) for v in ("1.1", "2.0")],
+    *[(f"EPL-{v}", [f"the Eclipse Public License, Version {v}", f"the Eclipse Public License {v}", f"the Eclipse Public License v. {v}", f"the Eclipse Public License v{v}"]) for v in ("1.0", "2.0")],
 ]
 
 
@@ -74,10 +81,34 @@ NOTICES = [
         (f"CC-{short}-4.0", f"to be bound by the terms and conditions of this Creative Commons {name} 4.0 International Public License", [f"of this Creative Commons {name} 4.0"])
         for short, name in CREATIVE_COMMONS.items()
     ],
+    *[
+        (f"CC-{short}-{version}", f"Creative Commons Legal Code {name} {version}", [f"Legal Code {name} {version}"])
+        for short, name in CREATIVE_COMMONS.items()
+        for version in ("2.0", "2.5", "3.0")
+    ],
+    *[
+        (f"GFDL-{version}", f"Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License, Version {version} or any later version published by the Free Software Foundation", [f"GNU Free Documentation License, Version {version}"])
+        for version in ("1.1", "1.2", "1.3")
+    ],
+    *[
+        (f"EPL-{version}", f"Eclipse Public License - v {version} The accompanying program is provided under the terms of this Eclipse Public License", [f"Eclipse Public License - v {version} The accompanying program"])
+        for version in ("1.0", "2.0")
+    ],
+    ("Artistic-1.0", "The intent of this document is to state the conditions under which a Package may be copied, such that the Copyright Holder maintains some semblance of artistic control", ["some semblance of artistic control"]),
+    ("Artistic-2.0", "This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed", ["a given free software Package may be copied"]),
     ("LGPL-2.0", "This license, the Library General Public License, applies to some specially designated Free Software Foundation software", ["the Library General Public License, applies to some"]),
     ("Apache-2.0", "Apache License Version 2.0, January 2004", ["Apache License Version 2.0, January 2004"]),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", ["copy of this software and associated documentation files"]),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies", ["fee is hereby granted, provided that the above copyright notice and this permission notice appear"]),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. The software is provided as is", ["fee is hereby granted. The software is provided"]),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met", ["Redistribution and use in source and binary forms"]),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", ["accompanying documentation covered by this license"]),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely", ["to alter it and redistribute it freely"]),
+    ("Unlicense", "This is free and unencumbered software released into the public domain", ["free and unencumbered software released into the public domain"]),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to this work", ["waived all copyright and related or neighboring rights to"]),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", ["Legal Code CC0 1.0 Universal"]),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ["Mozilla Public License, v. 2.0"]),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1", ["Mozilla Public License Version 1.1"]),
     ("GPL-2.0", "This General Public License applies to most of the Free Software Foundation's software and to any other program whose authors commit to using it", ["This General Public License applies to most"]),
     ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works", ["The GNU General Public License is a free, copyleft license for software and other"]),
     ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works", ["The GNU Affero General Public License is a free"]),

@@ -158,7 +158,7 @@ def test_licenses(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (4, "Apache-2.0")}
 
 
-def test_licenses_of_one_family(spark):
+def test_licenses_of_one_family_and_common_ones(spark):
     header = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation{} version {} of the License, or (at your option) any later version."
     texts = {
         header.format(";", "General", "; either", "2"): "GPL-2.0",
@@ -166,6 +166,10 @@ def test_licenses_of_one_family(spark):
         header.format(":", "Affero General", ", either", "3"): "AGPL-3.0",
         header.format(":", "Lesser General", ", either", "3"): "LGPL-3.0",
         "It is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Distributed under the ISC License.": "ISC",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
         "We compared the GNU General Public License, version 3 with others.": None,
     }
     rows = [(i, f"{prose(i, 40)}. {t} {prose(i + 50, 40)}") for i, t in enumerate(texts)]
