@@ -199,6 +199,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without near copies: of each group, the document with the smallest id stays, and so does one without an id."""
-    copies = near_duplicates(docs, shingle_words, distance).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without near copies: of each group, one row with the smallest id stays, and so do rows without an id.
+
+    Rows are told apart by a key of their own, as ids may repeat.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    rows = docs.withColumn("__row", F.monotonically_increasing_id()).checkpoint()  # keys must not change between the two reads
+    keys = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row").alias("doc_id"), "text")
+    copies = near_duplicates(keys, shingle_words, distance).where("component_id.__row <> doc_id.__row and not doc_id.unnamed")
+    return rows.join(copies.select("doc_id.__row"), "__row", "left_anti").select(docs.columns)

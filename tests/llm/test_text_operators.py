@@ -74,6 +74,12 @@ def test_near_duplicates_match_pairwise_comparison(spark, docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_near_copies_with_repeated_ids(spark):
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(2, 60)), (3, prose(2, 60)), (3, prose(3, 60))]
+    kept = simhash_dedup.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [rows[0], rows[2], rows[4]]
+
+
 def test_long_runs_are_linked_as_short_ones(monkeypatch):
     values = np.unique(np.array([1 << a | 1 << b for a in range(20) for b in range(20)], np.int64))
     rows = np.zeros(len(values), np.int64), values, np.ones(len(values), bool)
