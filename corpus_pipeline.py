@@ -33,9 +33,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each text, with the bytes that each piece stands for."""
-    encoded = sentencepieces.encode_pieces(docs, sentencepieces.read_model())
-    return encoded.select("doc_id", "lang", "source", "ids", "piece_starts", "piece_ends")
+    """Piece ids of each text, with the bytes that each piece stands for and the digest of the text that the ids decode to."""
+    encoded = sentencepieces.encode_pieces(docs, sentencepieces.read_model(), decode=True)
+    return encoded.select("doc_id", "lang", "source", "ids", "piece_starts", "piece_ends", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
