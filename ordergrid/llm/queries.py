@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergrid.llm import decontamination, fingerprints, html_text, language_id, license_scan, personal_data, quality, sentencepieces, simhash_dedup, token_blocks
+from ordergrid.llm import (
+    decontamination, fingerprints, html_text, language_id, lexical_search, license_scan, nearest_vectors, personal_data, quality, sentencepieces,
+    simhash_dedup, token_blocks,
+)
 from ordergrid.session import state_dir
 
 #: Documents scored below this are rejected.
@@ -86,3 +89,14 @@ def sentencepiece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), _digest(F.col("ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.array_max("piece_ends"), F.lit(0)).cast("bigint").alias("covered_bytes"),
     )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_vectors.nearest_vectors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def benchmark_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that rank highest for the text of each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
