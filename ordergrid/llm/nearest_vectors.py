@@ -18,8 +18,8 @@ from ordergrid.session import ensure_checkpoint_dir
 TABLES, WIDTH, MOST_PROBES = 8, 2.0, 400
 #: Query vectors whose exact neighbours set the number of probes, and the share of those that must be found.
 SAMPLE, RECALL = 200, 0.97
-#: Vectors of one table that a task compares at once, about.
-GROUP_ROWS = 10_000
+#: Vector components of one table that a task compares at once, about.
+GROUP_VALUES = 4_000_000
 VECTORS = "id bigint, vector array<double>"
 
 
@@ -53,32 +53,41 @@ class HashTables:
 
     Indexed vectors get one more component that brings them all to the length ``longest``,
     queries a zero there. Then the nearest vector is the one with the largest inner product.
+
+    Buckets that share the cells of the first ``grouped`` functions form a group, so most
+    probes of a query fall in few groups.
     """
 
-    def __init__(self, dims: int, functions: int, longest: float, seed: int = 7):
+    def __init__(self, dims: int, functions: int, longest: float, grouped: int = 0, seed: int = 7):
         self.longest, self.functions, self.tables = longest, functions, TABLES if functions else 1
         random = np.random.default_rng(seed)
         self.axes = random.standard_normal((dims + 1, self.tables * functions)) / WIDTH
         self.shifts = random.random(self.tables * functions)
-        self.mix = random.integers(1 << 62, size=functions) | 1
+        mix = random.integers(1 << 62, size=functions) | 1
+        self.mixes = mix, mix * (np.arange(functions) < grouped)
         self.order = probing_order(functions, MOST_PROBES)
 
     def _places(self, vectors: np.ndarray, extra: np.ndarray) -> np.ndarray:
         places = np.concatenate([vectors, extra[:, None]], 1) @ self.axes + self.shifts
         return places.reshape(len(vectors), self.tables, self.functions)
 
-    def buckets(self, vectors: np.ndarray) -> np.ndarray:
-        """The bucket of each vector in each table."""
+    def buckets(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bucket of each vector in each table, and its group."""
         scaled = vectors / self.longest
-        return np.floor(self._places(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1))))).astype(np.int64) @ self.mix
+        cells = np.floor(self._places(scaled, np.sqrt(np.maximum(0, 1 - (scaled**2).sum(1))))).astype(np.int64)
+        bucket, group = (cells @ mix for mix in self.mixes)
+        return bucket, group * self.tables + np.arange(self.tables)
 
-    def probes(self, queries: np.ndarray, most: int) -> np.ndarray:
-        """The ``most`` likeliest buckets of each query in each table, in order."""
+    def probes(self, queries: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` likeliest buckets of each query in each table, in order, and their groups."""
         places = self._places(queries / np.linalg.norm(queries, axis=1)[:, None], np.zeros(len(queries)))
         cells = np.floor(places)
         borders = np.concatenate([places - cells, 1 - places + cells], 2)
-        steps = np.take_along_axis(np.broadcast_to(np.concatenate([-self.mix, self.mix]), borders.shape), borders.argsort(2), 2)
-        return (cells.astype(np.int64) @ self.mix)[:, :, None] + steps @ self.order[:most].T
+        nearest, found = borders.argsort(2), []
+        for mix in self.mixes:
+            steps = np.concatenate([-mix, mix])[nearest]
+            found.append((cells.astype(np.int64) @ mix)[:, :, None] + steps @ self.order[:most].T)
+        return found[0], found[1] * self.tables + np.arange(self.tables)[:, None]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -122,10 +131,10 @@ def _fit(vectors: DataFrame, queries: DataFrame, rows: int, dims: int, longest:
     sample = _matrix(pa.array([r.vector for r in queries.orderBy(F.xxhash64("id")).limit(SAMPLE).collect()], pa.list_(pa.float64())))
     true = _exact(vectors, sample, k)
     query, near = np.array([r["query"] for r in true]), np.array([r.vector for r in true])
-    functions = max(2, ceil(log2(rows + 1) / 2))
+    functions, grouped = max(2, ceil(log2(rows + 1) / 2)), max(0, ceil(log2(rows * dims / GROUP_VALUES)))
     while functions:
-        tables = HashTables(dims, functions, longest)
-        hit = tables.probes(sample, MOST_PROBES)[query] == tables.buckets(near)[:, :, None]
+        tables = HashTables(dims, functions, longest, grouped)
+        hit = tables.probes(sample, MOST_PROBES)[0][query] == tables.buckets(near)[0][:, :, None]
         needed = np.sort(np.where(hit.any(2), hit.argmax(2), MOST_PROBES).min(1))
         probes = int(needed[ceil(RECALL * len(needed)) - 1]) + 1
         if probes <= MOST_PROBES:
@@ -134,31 +143,26 @@ def _fit(vectors: DataFrame, queries: DataFrame, rows: int, dims: int, longest:
     return HashTables(dims, 0, longest), 1
 
 
-def _indexed(vectors: DataFrame, tables: HashTables, slices: int) -> DataFrame:
-    """Every vector once for each table, with its bucket and the group of buckets that a task takes."""
+def _indexed(vectors: DataFrame, tables: HashTables) -> DataFrame:
+    """Every vector once for each table, with its bucket and group."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            buckets = tables.buckets(_matrix(batch["vector"]))
+            buckets, groups = tables.buckets(_matrix(batch["vector"]))
             for t in range(tables.tables):
-                yield pa.record_batch({"group": t * slices + _slice(buckets[:, t], slices), "bucket": buckets[:, t], "id": batch["id"], "vector": batch["vector"]})
+                yield pa.record_batch({"group": groups[:, t], "bucket": buckets[:, t], "id": batch["id"], "vector": batch["vector"]})
 
     return vectors.mapInArrow(hashed, f"group bigint, bucket bigint, {VECTORS}")
 
 
-def _slice(buckets: np.ndarray, slices: int) -> np.ndarray:
-    return (buckets * 0x9E3779B97F4A7C1 >> 20) % slices
-
-
-def _probed(queries: DataFrame, tables: HashTables, probes: int, slices: int) -> DataFrame:
+def _probed(queries: DataFrame, tables: HashTables, probes: int) -> DataFrame:
     """Every query once for each group that holds some of its buckets, with those buckets."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                buckets = tables.probes(_matrix(batch["vector"]), probes)
-                groups = np.arange(tables.tables)[None, :, None] * slices + _slice(buckets, slices)
+                buckets, groups = tables.probes(_matrix(batch["vector"]), probes)
                 rows = np.repeat(np.arange(len(buckets)), buckets[0].size)
                 order = np.lexsort((groups.ravel(), rows))
                 row, group = rows[order], groups.ravel()[order]
@@ -210,10 +214,10 @@ def _merge(parts: list[list[np.ndarray]], ids: np.ndarray, k: int) -> list[np.nd
     return [query[best], row[best], score[best]]
 
 
-def _split_large(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Deals the vectors of very large groups over several parts; the group's queries go to each part."""
-    large = vectors.groupBy("group").count().where(F.col("count") > 4 * GROUP_ROWS)
-    large = large.select("group", F.ceil(F.col("count") / GROUP_ROWS).alias("parts")).checkpoint()
+def _split_large(vectors: DataFrame, queries: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deals the vectors of groups far over ``rows`` over several parts; the group's queries go to each part."""
+    large = vectors.groupBy("group").count().where(F.col("count") > 2 * rows)
+    large = large.select("group", F.ceil(F.col("count") / rows).alias("parts")).checkpoint()
     if large.isEmpty():
         return vectors.withColumn("part", F.lit(0).cast("bigint")), queries.withColumn("part", F.lit(0).cast("bigint"))
     parts = F.coalesce("parts", F.lit(1))
@@ -262,8 +266,7 @@ def nearest_vectors(index: DataFrame, queries: DataFrame, k: int = 20) -> DataFr
 
     vectors = copies.select("id", "vector")
     tables, probes = _fit(vectors, asked.select("id", "vector"), most.rows, most.dims, most.longest, k)
-    slices = ceil(most.rows / GROUP_ROWS)
-    right, left = _split_large(_indexed(vectors, tables, slices), _probed(asked.select("id", "vector"), tables, probes, slices))
+    right, left = _split_large(_indexed(vectors, tables), _probed(asked.select("id", "vector"), tables, probes), ceil(GROUP_VALUES / most.dims))
     pairs = left.groupBy("group", "part").cogroup(right.groupBy("group", "part")).applyInArrow(_compare(k + 1), "query bigint, id bigint, score double")
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")

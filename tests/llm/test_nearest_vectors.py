@@ -36,7 +36,8 @@ def random_rows(n, dims, seed=1, lengths=(1, 1)):
 
 
 @pytest.mark.parametrize("lengths", [(1, 1), (0.1, 3)])
-def test_most_true_neighbours_are_found(spark, lengths):
+def test_most_true_neighbours_are_found(spark, monkeypatch, lengths):
+    monkeypatch.setattr(nearest_vectors, "GROUP_VALUES", 10_000)
     rows = random_rows(1500, 24, lengths=lengths)
     true, found = brute_force(rows, rows[::20], 10), search(spark, rows, rows[::20], 10)
     assert found.keys() == true.keys() and all(len(f) == 10 for f in found.values())
@@ -54,7 +55,7 @@ def test_odd_vectors_ties_and_few_rows(spark):
 
 
 def test_equal_vectors_in_large_groups_that_are_split(spark, monkeypatch):
-    monkeypatch.setattr(nearest_vectors, "GROUP_ROWS", 20)
+    monkeypatch.setattr(nearest_vectors, "GROUP_VALUES", 60)
     rows = [(i, [1.0, 2.0, 3.0], "") for i in range(300)] + [(i, [1.0, 2.0, 3.0 + i / 1e6], "") for i in range(300, 700)]
     assert search(spark, rows, rows[::50], 15) == brute_force(rows, rows[::50], 15)
 
@@ -71,4 +72,4 @@ def test_probes_cross_near_borders_first_and_never_both_of_a_cell():
     assert not (order & order[:, ::-1]).any()
     tables = HashTables(5, 3, 1.0)
     unit = np.array([[0.6, 0.8, 0, 0, 0]])
-    assert (tables.probes(unit, 4)[:, :, 0] == tables.buckets(unit)).all()
+    assert (tables.probes(unit, 4)[0][:, :, 0] == tables.buckets(unit)[0]).all()
