@@ -4,7 +4,8 @@
     python -m ordergrid --list
 
 Without ``--out`` the first rows are printed; with it the whole result is
-written to PATH, which must not exist yet.
+written to PATH, which must not exist yet. The exit code is 1 if the result is
+a report of checks and one of them failed.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     started_here = SparkSession.getActiveSession() is None
     spark = build_session(args.master, app_name=f"ordergrid {args.job}")
     result = getattr(jobs, args.job)(spark, args.data_dir)
+    is_report = "passed" in result.columns
+    if is_report:
+        result = result.cache()
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":
@@ -55,9 +59,10 @@ def main(argv: list[str] | None = None) -> int:
             writer.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    failed = is_report and not result.where("NOT passed").isEmpty()
     if started_here:
         spark.stop()
-    return 0
+    return int(failed)
 
 
 if __name__ == "__main__":

@@ -20,15 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergrid.functions.exact import ratio
-from ordergrid.operators import clean, quality
+from ordergrid.operators import clean, quality, quarantine
 from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.dedup import current_rows
 from ordergrid.operators.star import Star, current_star, export_star
 from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_views, reports
+from ordergrid.schema import STAR_TABLES
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
-from ordergrid.sources.star_store import load_warehouse, read_star, register_views, table_counts, write_star
-from ordergrid.sources.versioned import new_token
+from ordergrid.sources.star_store import Warehouse, read_star, register_views, table_counts, write_star
 from ordergrid.streaming import incremental
 
 log = logging.getLogger(__name__)
@@ -122,14 +122,13 @@ def export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the star from every export row, write all seven tables and return the fact.
 
-    Each run writes a new folder (below ``out_dir``, or below the checkpoint
-    folder by default), which replaces earlier output for readers without
-    deleting it; the fact is read back from what was written, one row per
-    export row.
+    A run replaces what earlier ones wrote to ``out_dir`` for all readers that
+    use ``read_star`` (by default it writes below the checkpoint folder). The
+    fact is read back from what was written, one row per export row.
     """
     export = read_export(spark, data_dir)
     star = export_star(export, copies_to_drop(export))
-    target = f"{out_dir.rstrip('/')}/run={new_token()}" if out_dir else state_dir(spark, "star")
+    target = out_dir or state_dir(spark, "star")
     write_star(star.tables(), target)
     written = read_star(spark, target)
     log.info(
@@ -194,19 +193,47 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Gate the star built from every export row, then replace the seven warehouse tables.
 
-    The star is built once into a staging folder below the checkpoint folder;
-    every check runs on the staged tables, and only if all pass are they
-    loaded, dimensions before the fact. Any failed key, privacy, sign, range or
-    declared rule raises ``QualityGateError`` and nothing is loaded.
+    The star is written once, next to the current load. Every check runs on the
+    written tables, and only if all pass do they become current, all at once.
+    Any failed key, privacy, sign, range or declared rule raises
+    ``QualityGateError`` and the earlier load stays.
     """
-    export = read_export(spark, data_dir)
-    built = export_star(export)
-    staging = state_dir(spark, "warehouse_staging")
-    write_star(built.tables(), staging)
-    staged = Star(clean=built.clean, tables=read_star(spark, staging))
-    quality.require_passed(quality.quality_report(staged))
-    quality.require_passed(quality.schema_rules(staged), label="rule")
-    return load_warehouse(spark, staged.tables(), database, location_root)
+    built = export_star(read_export(spark, data_dir))
+    warehouse = Warehouse(spark, database, location_root)
+    staged = warehouse.stage(built.tables())
+    _require_all(Star(clean=built.clean, tables={name: staged.read(name) for name in STAR_TABLES}))
+    warehouse.publish(staged)
+    return warehouse.row_counts()
+
+
+def _require_all(star: Star) -> None:
+    quality.require_passed(quality.quality_report(star))
+    quality.require_passed(quality.schema_rules(star), label="rule")
+
+
+def warehouse_load_with_quarantine(
+    spark: SparkSession, data_dir: str, database: str = "ordergrid_checked", location_root: str | None = None
+) -> DataFrame:
+    """Load the current lines that break no rule, set the others aside; returns one row per (line, broken rule).
+
+    Each line is judged once, by its newest version, on all rules together.
+    The rejected lines are kept for repair in the warehouse table
+    ``quarantined_lines``, without personal columns and with their
+    ``broken_rules``; together with the fact they are all lines delivered.
+    Both sets of checks run on the written star before the seven tables and
+    the quarantine become current, all at once.
+    """
+    folder = state_dir(spark, "judged_lines")
+    quarantine.judged(current_rows(read_export(spark, data_dir))).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    is_good = F.size("broken_rules") == 0
+    star = quarantine.loadable_star(lines.where(is_good).drop("broken_rules"))
+    warehouse = Warehouse(spark, database, location_root)
+    staged = warehouse.stage(star.tables() | {"quarantined_lines": lines.where(~is_good)})
+    _require_all(Star.from_tables({name: staged.read(name) for name in STAR_TABLES}))
+    warehouse.publish(staged, [*STAR_TABLES, "quarantined_lines"])
+    rejected = spark.table(f"{database}.quarantined_lines")
+    return rejected.select("order_item_id", F.explode("broken_rules").alias("rule"), "batch_id")
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
