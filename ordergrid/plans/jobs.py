@@ -24,7 +24,7 @@ from ordergrid.operators import clean, quality, quarantine
 from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.dedup import current_rows
 from ordergrid.operators.star import Star, current_star, export_star
-from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_views, reports
+from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_views, reports, restatements
 from ordergrid.schema import STAR_TABLES
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
@@ -345,6 +345,19 @@ def unsettled_value_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.unsettled_value_by_market(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
 
 
+# Reports as they stood at past month ends
+
+
+def monthly_report_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's reported lines, sales and late rate moved in the year after it closed."""
+    return restatements.monthly_report_restatement(read_export(spark, data_dir))
+
+
+def open_value_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value stuck in the pipeline at every month's end, by status and age of the order."""
+    return restatements.open_value_aging(read_export(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
 # Order views, rankings and cohorts
 
 
@@ -430,10 +443,21 @@ def late_top_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.top_weights(late_logistic_weights(spark, data_dir))
 
 
-def late_model_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the logistic model on the training rows and report held-out accuracy against the base rate."""
+def late_weight_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of each logistic weight over fits on five splits, to tell which drivers are stable."""
+    return ml.weight_stability(ml.feature_table(_current(spark, data_dir)))
+
+
+def late_model_train_evaluate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the logistic model on the training rows and report held-out accuracy against the base rate.
+
+    The fitted weights are kept in ``model_dir`` (by default below the
+    checkpoint folder), from where ``late_scoring`` can use them.
+    """
     models = _models(spark, data_dir)
-    scored = models.score(models.fit_logistic(), models.test)
+    fitted = models.fit_logistic()
+    ml.keep_weights(ml.logistic_weights(models, fitted), model_dir or state_dir(spark, "late_model"))
+    scored = models.score(fitted, models.test)
     counts = models.rows.agg(
         F.count_if(F.col("split") == "train").alias("train_lines"),
         F.count_if(F.col("split") == "test").alias("test_lines"),
@@ -478,9 +502,13 @@ def late_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.accuracy_row(models.score(models.fit_forest(), models.test))
 
 
-def late_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = _models(spark, data_dir)
-    scored = models.score(models.fit_logistic(), models.rows)
+def late_scoring(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Every line's probability of lateness, by the model kept in ``model_dir`` or else by one fitted now."""
+    if model_dir:
+        scored = ml.score_with(ml.kept_weights(spark, model_dir), ml.feature_table(_current(spark, data_dir)))
+    else:
+        models = _models(spark, data_dir)
+        scored = models.score(models.fit_logistic(), models.rows)
     return scored.select("order_item_id", "is_late", "probability", "predicted")
 
 

@@ -10,25 +10,26 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordergrid.functions.exact import ratio
 from ordergrid.functions.labels import is_late
 from ordergrid.operators.star import Star
 from ordergrid.session import ensure_checkpoint_dir
+from ordergrid.sources.versioned import VersionedTables
 
 # Functions of this module run inside Python workers; send them by value so
 # executors need not have the package installed.
@@ -179,29 +180,11 @@ class LateModels:
             names += [f"{column}={label}" for label in labels]
         return names + list(NUMERIC)
 
-    def fit_logistic(self, max_iter: int = 1000, newton_tol: float = 1e-10) -> "LogisticFit":
-        """L2-penalised logistic regression: sum of log-losses plus half the squared weights.
-
-        Spark averages the loss over rows, so a penalty of 1 per row is
-        ``regParam = 1 / n_train``; the intercept is not penalised. One-hot
-        levels that sum to one make the problem badly conditioned along the
-        intercept, where L-BFGS stalls short of the optimum, so its answer is
-        polished with Newton steps until no weight moves by ``newton_tol``.
-        """
-        train = self.encode(self.train).select("features", "is_late")
-        n_train = train.count()
-        lr = LogisticRegression(
-            featuresCol="features",
-            labelCol="is_late",
-            maxIter=max_iter,
-            regParam=1.0 / max(n_train, 1),
-            elasticNetParam=0.0,
-            standardization=False,
-            tol=1e-6,
-        )
-        start = lr.fit(train)
-        weights = np.append(start.coefficients.toArray(), start.intercept)
-        return LogisticFit(newton_polish(train, weights, tol=newton_tol))
+    def fit_logistic(self) -> "LogisticFit":
+        """L2-penalised logistic regression: sum of log-losses plus half the squared weights, intercept free."""
+        levels = [list(labels) for labels in self.encoding.stages[0].labelsArray]
+        groups = grouped_features(self.train, {"train": F.lit(True)})
+        return LogisticFit(fit_weights(groups, ["train"], levels)[0])
 
     def fit_tree(self, max_depth: int = 6, seed: int = SEED):
         return DecisionTreeClassifier(featuresCol="features", labelCol="is_late", maxDepth=max_depth, seed=seed).fit(
@@ -251,55 +234,128 @@ class LogisticFit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
-def _partial_newton_terms(weights: np.ndarray):
-    """Per partition: gradient and Hessian of the summed log-loss at ``weights``."""
+def grouped_features(features: DataFrame, fits: dict[str, Column]) -> DataFrame:
+    """Distinct feature rows, with how many lines and late lines each fit has of them.
+
+    ``fits`` names each fit and says which lines it is trained on. Features
+    take few values, so this table stops growing long before the lines do,
+    and every pass of every fit reads it instead of them.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    numbers = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in NUMERIC]
+    rows = features.select(*CATEGORICAL, *numbers, F.col("is_late") == 1, *[own.alias(f"in_{name}") for name, own in fits.items()])
+    rows = rows.toDF(*CATEGORICAL, *NUMERIC, "late", *[f"in_{name}" for name in fits])
+    counts = [c for name in fits for c in (F.count_if(f"in_{name}").alias(f"lines_{name}"), F.count_if(F.col(f"in_{name}") & F.col("late")).alias(f"late_{name}"))]
+    return rows.groupBy(*CATEGORICAL, *NUMERIC).agg(*counts).checkpoint()
+
+
+def _design(groups: pd.DataFrame, levels: Sequence[Sequence[str]]) -> np.ndarray:
+    """One row per group: a slot per level (all zero if NULL or unknown), the numbers, and 1 for the intercept."""
+    parts = []
+    for column, known in zip(CATEGORICAL, levels, strict=True):
+        codes = pd.Categorical(groups[column], categories=list(known)).codes
+        parts.append((codes[:, None] == np.arange(len(known))).astype(float))
+    return np.column_stack([*parts, groups[NUMERIC].to_numpy(dtype=float), np.ones(len(groups))])
+
+
+def _loss_terms(weights: np.ndarray, names: Sequence[str], levels: Sequence[Sequence[str]]):
+    """Per partition and fit: summed log-loss, its gradient and its Hessian at that fit's weights."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        k = len(weights)
-        grad, hess = np.zeros(k), np.zeros((k, k))
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.column_stack([np.stack(pdf["x"].to_numpy()), np.ones(len(pdf))])
-            y = pdf["is_late"].to_numpy(dtype=float)
-            p = 1.0 / (1.0 + np.exp(-(x @ weights)))
-            grad += x.T @ (p - y)
-            hess += (x * (p * (1.0 - p))[:, None]).T @ x
-        yield pd.DataFrame({"terms": [np.concatenate([grad, hess.ravel()]).tolist()]})
+        n, k = weights.shape
+        sums = np.zeros((n, 1 + k + k * k))
+        for groups in batches:
+            x = _design(groups, levels)
+            for fit, name in enumerate(names):
+                lines, late = groups[f"lines_{name}"].to_numpy(dtype=float), groups[f"late_{name}"].to_numpy(dtype=float)
+                margin = x @ weights[fit]
+                p = np.exp(-np.logaddexp(0, -margin))
+                sums[fit, 0] += lines @ np.logaddexp(0, margin) - late @ margin
+                sums[fit, 1 : k + 1] += x.T @ (lines * p - late)
+                sums[fit, k + 1 :] += ((x * (lines * p * (1 - p))[:, None]).T @ x).ravel()
+        yield pd.DataFrame({"terms": [sums.ravel().tolist()]})
 
     return run
 
 
-def newton_polish(train: DataFrame, weights: np.ndarray, tol: float = 1e-10, max_steps: int = 25) -> np.ndarray:
-    """Newton steps on the L2-penalised log-loss (intercept free) from ``weights``.
+def fit_weights(groups: DataFrame, names: Sequence[str], levels: Sequence[Sequence[str]], tol: float = 1e-10, max_steps: int = 100) -> np.ndarray:
+    """Weights (then the intercept) of an L2-penalised logistic regression for each of ``names``, fitted side by side.
 
-    Each step is one pass over the training rows: every partition sums its
-    gradient and Hessian (k + k*k numbers, k = encoded slots + 1), Spark adds
-    them up per position, and only those sums reach the driver to solve a
-    k-by-k system.
+    All fits take their Newton steps together, so a step is one pass over the
+    groups however many fits there are. Only sums reach the driver, k + k*k
+    numbers for k weights. A step that makes the loss worse is halved. Fits
+    that still move by ``tol`` after ``max_steps`` raise ``RuntimeError``.
     """
-    rows = train.select(vector_to_array("features").alias("x"), F.col("is_late"))
-    k = len(weights)
-    penalty = np.ones(k)
-    penalty[-1] = 0.0
+    k = sum(map(len, levels)) + len(NUMERIC) + 1
+    penalty = np.append(np.ones(k - 1), 0.0)
+    weights, step, best = np.zeros((len(names), k)), np.zeros((len(names), k)), np.full(len(names), np.inf)
     for _ in range(max_steps):
-        partial = rows.mapInPandas(_partial_newton_terms(weights), "terms array<double>")
-        summed = (
-            partial.select(F.posexplode("terms").alias("i", "v"))
-            .groupBy("i")
-            .agg(F.sum("v").alias("v"))
-            .collect()
-        )
-        terms = np.zeros(k + k * k)
+        partial = groups.mapInPandas(_loss_terms(weights - step, names, levels), "terms array<double>")
+        summed = partial.select(F.posexplode("terms").alias("i", "v")).groupBy("i").agg(F.sum("v").alias("v")).collect()
+        terms = np.zeros(len(names) * (1 + k + k * k))
         for r in summed:
             terms[r.i] = r.v
-        grad = terms[:k] + penalty * weights
-        hess = terms[k:].reshape(k, k) + np.diag(penalty)
-        step = np.linalg.solve(hess, grad)
-        weights = weights - step
+        terms = terms.reshape(len(names), -1)
+        for fit in range(len(names)):
+            moved = weights[fit] - step[fit]
+            loss = terms[fit, 0] + penalty @ moved**2 / 2
+            # near the optimum, losses differ by rounding alone
+            if loss <= best[fit] + 1e-9 * abs(best[fit]):
+                weights[fit], best[fit] = moved, loss
+                hessian = terms[fit, k + 1 :].reshape(k, k) + np.diag(penalty)
+                step[fit] = np.linalg.lstsq(hessian, terms[fit, 1 : k + 1] + penalty * moved, rcond=None)[0]
+            else:
+                step[fit] /= 2
         if np.abs(step).max() < tol:
-            break
-    return weights
+            return weights - step
+    raise RuntimeError(f"the logistic fit still moves by {np.abs(step).max():.1e} after {max_steps} steps")
+
+
+def _test_sets(features: DataFrame, seeds: Sequence[int]) -> dict[int, Column]:
+    """For each seed, whether ``stratified_split`` holds a line out, as a condition on the line alone.
+
+    The split orders the lines of a class by a seeded hash and cuts once. Two
+    passes over the lines find the cuts of all seeds: one counts hash buckets,
+    one ranks the lines of the buckets that hold a cut.
+    """
+    keys = ["order_item_id", "category_name"]
+    hashed = [F.struct(F.lit(s).alias("seed"), F.shiftrightunsigned(_hash(s, keys), 64 - _BUCKET_BITS).alias("bucket"), _hash(s, keys).alias("hash")) for s in seeds]
+    lines = features.select("is_late", *keys, F.inline(F.array(*hashed)))
+    counts, group = lines.groupBy("seed", "is_late", "bucket").agg(F.count("*").alias("n")), Window.partitionBy("seed", "is_late")
+    (num, den), before = TEST_FRACTION, F.sum("n").over(group.orderBy("bucket")) - F.col("n")
+    held_out = F.floor((F.sum("n").over(group) * (2 * num) + den) / (2 * den))
+    cuts = counts.withColumns({"rank": held_out - before}).where((F.col("rank") > 0) & (F.col("rank") <= F.col("n"))).drop("n")
+    # one bucket for each seed and class
+    inside = lines.join(F.broadcast(cuts), ["seed", "is_late", "bucket"])
+    place = F.row_number().over(group.orderBy("hash", *keys))
+    last = inside.withColumn("place", place).where("place = rank").collect()
+    kinds = [features.schema[k].dataType for k in keys]
+    conditions = {}
+    for seed, row in zip(seeds, hashed, strict=True):
+        own = F.struct(row["bucket"], row["hash"], *keys)
+        cut = {r.is_late: F.struct(F.lit(r.bucket).cast("bigint"), F.lit(r.hash).cast("bigint"), *[F.lit(r[k]).cast(t) for k, t in zip(keys, kinds, strict=True)]) for r in last if r.seed == seed}
+        conditions[seed] = reduce(lambda c, late: c | ((F.col("is_late") == late) & (own <= cut[late])), cut, F.lit(False))
+    return conditions
+
+
+def weight_stability(features: DataFrame, seeds: Sequence[int] = (42, 43, 44, 45, 46)) -> DataFrame:
+    """Spread of every logistic weight over fits on the training lines of several splits.
+
+    One row per level found in any line, per number and for the intercept. A
+    level that a fit has no training line of has weight 0 there.
+    """
+    ensure_checkpoint_dir(features.sparkSession)
+    features = features.checkpoint()
+    groups = grouped_features(features, {str(seed): ~held_out for seed, held_out in _test_sets(features, seeds).items()})
+    found = groups.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
+    levels = [found[c] for c in CATEGORICAL]
+    weights = fit_weights(groups, [str(seed) for seed in seeds], levels)
+    names = [f"{c}={level}" for c, known in zip(CATEGORICAL, levels, strict=True) for level in known] + [*NUMERIC, "intercept"]
+    rows = [
+        (name, float(w.mean()), float(w.min()), float(w.max()), float(w.max() - w.min()), bool((w > 0).all() or (w < 0).all()))
+        for name, w in zip(names, weights.T, strict=True)
+    ]
+    return features.sparkSession.createDataFrame(rows, "feature string, mean_weight double, min_weight double, max_weight double, spread double, same_sign boolean")
 
 
 def encoded_features(models: LateModels) -> DataFrame:
@@ -315,6 +371,31 @@ def logistic_weights(models: LateModels, model) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, weight double")
 
 
+def keep_weights(weights: DataFrame, folder: str) -> None:
+    """Store a fitted model's weights by feature name; they replace earlier ones for ``kept_weights``."""
+    VersionedTables(weights.sparkSession, folder).stage({"weights": weights}).publish()
+
+
+def kept_weights(spark: SparkSession, folder: str) -> dict[str, float]:
+    weights = VersionedTables(spark, folder).read("weights")
+    if weights is None:
+        raise FileNotFoundError(f"no fitted model in {folder}")
+    return {r.feature: r.weight for r in weights.collect()}
+
+
+def score_with(weights: dict[str, float], features: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """``features`` with the probability of lateness that named weights give, and a flag; levels without weight add nothing."""
+    margin = F.lit(weights["intercept"])
+    for column in CATEGORICAL:
+        own = [F.lit(v) for name, w in weights.items() if name.startswith(f"{column}=") for v in (name.removeprefix(f"{column}="), w)]
+        if own:
+            margin = margin + F.coalesce(F.try_element_at(F.create_map(*own), F.col(column)), F.lit(0.0))
+    for column in NUMERIC:
+        margin = margin + F.coalesce(F.col(column).cast("double"), F.lit(0.0)) * weights[column]
+    scored = features.withColumn("probability", F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)))
+    return scored.withColumn("predicted", (F.col("probability") >= threshold).cast("int"))
+
+
 def top_weights(weights: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` features pushing most toward late and the ``k`` pushing most toward on time."""
     w = weights.where(F.col("feature") != "intercept")

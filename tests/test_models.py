@@ -135,3 +135,35 @@ def test_order_held_out_evaluation_laws(spark, sf001):
     assert r.train_lines + r.test_lines == features
     assert 0.0 <= r.accuracy <= 1.0
     assert r.accuracy >= max(r.base_rate, 1 - r.base_rate) - 0.05
+
+
+def test_weight_spread_equals_separate_fits(spark, sf01):
+    features = ml.feature_table(current_star(read_export(spark, sf01))).checkpoint()
+    seeds = [42, 7]
+    found = {r.feature: r for r in ml.weight_stability(features, seeds).collect()}
+    fits = []
+    for seed in seeds:
+        models = ml.LateModels(ml.stratified_split(features, seed))
+        fits.append({r.feature: r.weight for r in ml.logistic_weights(models, models.fit_logistic()).collect()})
+    assert set(found) >= set(fits[0]) | set(fits[1])
+    for name, row in found.items():
+        weights = sorted(fit.get(name, 0.0) for fit in fits)
+        assert np.allclose([row.min_weight, row.max_weight, row.mean_weight, row.spread], [*weights, np.mean(weights), weights[1] - weights[0]], atol=1e-6)
+        assert row.same_sign == (weights[0] * weights[1] > 0)
+    assert abs(sum(r.mean_weight for name, r in found.items() if name.startswith("shipping_mode="))) < 0.01
+
+
+def test_a_fit_that_does_not_converge_is_an_error(models):
+    groups = ml.grouped_features(models.train, {"all": F.lit(True)})
+    with pytest.raises(RuntimeError, match="still moves"):
+        ml.fit_weights(groups, ["all"], [[], [], [], []], max_steps=2)
+
+
+def test_a_kept_model_scores_as_the_fitted_one(spark, models, logistic, tmp_path):
+    for fit in (ml.LogisticFit(logistic.weights * 0), logistic):
+        ml.keep_weights(ml.logistic_weights(models, fit), str(tmp_path))
+    rows = models.rows.limit(200).checkpoint()
+    kept = ml.score_with(ml.kept_weights(spark, str(tmp_path)), rows.withColumn("market", F.when(F.col("order_item_id") % 9 > 0, F.col("market"))))
+    fitted = models.score(logistic, rows.withColumn("market", F.when(F.col("order_item_id") % 9 > 0, F.col("market"))))
+    both = [{r.order_item_id: (round(r.probability, 9), r.predicted) for r in df.collect()} for df in (kept, fitted)]
+    assert both[0] == both[1] and len(both[0]) > 100
