@@ -24,7 +24,7 @@ from ordergrid.operators import clean, quality, quarantine
 from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.dedup import current_rows
 from ordergrid.operators.star import Star, current_star, export_star
-from ordergrid.plans import approx, arrivals, diagnostics, measures, ml, order_views, reports, restatements
+from ordergrid.plans import approx, arrivals, dashboard, diagnostics, measures, ml, order_views, reports, restatements
 from ordergrid.schema import STAR_TABLES
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
@@ -291,6 +291,29 @@ def late_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.late_by_date_role(_current(spark, data_dir))
 
 
+#: The page for gear bought by companies and consumers in Europe and Latin America, same-day orders left out.
+GEAR_PAGE = {
+    "years": [2016, 2017],
+    "markets": ["Europe", "LATAM"],
+    "segments": ["Consumer", "Corporate"],
+    "shipping_modes": ["First Class", "Second Class", "Standard Class"],
+    "category_part": "Gear",
+}
+
+
+def sliced_dashboard_page(spark: SparkSession, data_dir: str, slicers: dict | None = None) -> DataFrame:
+    """Every visual of the dashboard page for one choice of slicers, by default ``GEAR_PAGE``.
+
+    ``slicers`` holds arguments of ``dashboard.dashboard_page``; ``{}`` filters
+    nothing. ``category_part`` picks all categories with that text in their name.
+    """
+    chosen = dict(GEAR_PAGE if slicers is None else slicers)
+    part = chosen.pop("category_part", None)
+    if part is not None:
+        chosen["categories"] = F.contains(F.col("category_name"), F.lit(part))
+    return dashboard.dashboard_page(_current(spark, data_dir), **chosen)
+
+
 # Diagnostics
 
 
