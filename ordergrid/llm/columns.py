@@ -15,6 +15,7 @@ ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "string": pa.string(),
+    "binary": pa.binary(),
     "array<double>": pa.list_(pa.float64()),
     "array<int>": pa.list_(pa.int32()),
     "array<bigint>": pa.list_(pa.int64()),

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
-from functools import cache
-from itertools import chain
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -83,57 +83,103 @@ class Codebook:
         return out.reshape(-1)[:n]
 
 
-@cache
-def _tokenizer(definition: str) -> tuple[Tokenizer, dict[str, list[int]]]:
-    return Tokenizer.from_str(definition), {}
-
-
-def encode_words(texts: list[bytes], definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of whole texts in a row, and where each text's ids start and end.
-
-    For a tokenizer that drops white space: each distinct word is encoded once and remembered.
-    """
-    tokenizer, known = _tokenizer(definition)
-    if len(known) > 500_000:
-        known.clear()
-    words = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.binary()).cast(pa.string()), "\n", " "), " ")
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    new = [w for w in distinct if w not in known]
-    known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-    pieces = [known[w] for w in distinct]
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    pool, starts = np.fromiter(chain.from_iterable(pieces), np.int32), np.cumsum(sizes) - sizes
-    which = coded.indices.to_numpy()
-    edges = np.cumsum(np.r_[0, sizes[which]])
-    ids = pool[np.repeat(starts[which] - edges[:-1], sizes[which]) + np.arange(edges[-1])]
-    return ids, edges[words.offsets.to_numpy()]
+#: Marks other than apostrophes between a letter or digit and white space: tokenizers part them from the word anyway.
+#: In lower case, the letter U+0130 ends with a mark of its own that belongs to those after it.
+MARKS = r"([^\PL\x{130}]|\pN)([^\pL\pN\pM\s'<|>]+)(\s|$)"
+#: Remembered words, and letter runs that go to the tokenizer as one text.
+MOST_WORDS, JOINED_WORDS = 400_000, 500
+
+
+class WordEncoder:
+    """Encodes each distinct word once, for tokenizers that drop white space and part words from marks."""
+
+    def __init__(self, definition: str):
+        self.tokenizer, self.known = Tokenizer.from_str(definition), {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.dtype = np.dtype("<u2" if max(vocabulary.values()) < 1 << 16 else "<u4")
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for piece, i in vocabulary.items() if suffix and piece.endswith(suffix)]] = True
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Runs of letters are encoded many at a time; the pieces that end a word show where each one's ids end."""
+        for start in range(0, len(words), JOINED_WORDS):
+            some = words[start : start + JOINED_WORDS]
+            joined = self._ids([" ".join(some)])[0]
+            ends = ((np.flatnonzero(self.is_last[np.frombuffer(joined, self.dtype)]) + 1) * self.dtype.itemsize).tolist()
+            if len(ends) == len(some):
+                self.known.update(zip(some, (joined[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
+            else:  # lower case turned a letter into several characters, or the tokenizer marks no ends
+                self.known.update(zip(some, self._ids(some), strict=True))
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of whole texts in a row, and where each text's ids start and end."""
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
+        whole = pc.replace_substring(pa.array(texts, pa.binary()).cast(pa.string()), "\n", " ")
+        words = pc.split_pattern(pc.replace_substring_regex(whole, MARKS, r"\1 \2\3"), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.known]
+        self._learn([w for w in new if w.isalpha()])
+        others = [w for w in new if not w.isalpha()]
+        self.known.update(zip(others, self._ids(others), strict=True))
+        pieces = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces)) // self.dtype.itemsize
+        pool, starts = np.frombuffer(b"".join(pieces), self.dtype), np.cumsum(sizes) - sizes
+        which = coded.indices.to_numpy()
+        lengths = sizes[which]
+        edges = np.cumsum(np.r_[0, lengths])
+        ids = pool[np.repeat((starts[which] - edges[:-1]).astype(np.int32), lengths) + np.arange(edges[-1], dtype=np.int32)]
+        return ids, edges[words.offsets.to_numpy()]
+
+
+@lru_cache(maxsize=2)
+def _encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
+
+
+def id_type(vocabulary: int) -> str:
+    """How ids below ``vocabulary`` are kept in binary columns: 2 bytes each if they fit, else 4."""
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 def tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
-    """``docs`` with ``ids``, each list closed by ``end_id``; null is an empty text."""
+    """``docs`` with ``ids``, each text's ids and ``end_id`` as binary (``id_type``); null is an empty text."""
 
     def encode(texts: list[bytes]) -> list:
-        ids, edges = encode_words(texts, definition)
+        encoder = _encoder(definition)
+        ids, edges = encoder.encode(texts)
         closed = np.insert(ids, edges[1:], end_id)
-        return [pa.ListArray.from_arrays(pa.array(edges + np.arange(len(edges)), pa.int32()), pa.array(closed, pa.int32()))]
+        offsets = (edges + np.arange(len(edges))) * encoder.dtype.itemsize
+        return [pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(closed)])]
 
-    return add_columns(docs, "text", {"ids": "array<int>"}, encode)
+    return add_columns(docs, "text", {"ids": "binary"}, encode, megabytes=8)
 
 
 def write_token_blocks(tokens: DataFrame, path: str, vocabulary: int) -> Codebook:
-    """Writes ``doc_id`` and ``ids`` to ``path`` in ascending order of ``doc_id`` (null first) and returns the code book.
+    """Writes ``doc_id`` and binary ``ids`` (``id_type(vocabulary)``) to ``path`` in ascending order of ``doc_id`` (null first) and returns the code book.
 
     ``path`` gets Parquet files in two folders. ``blocks`` has one row per block
     of whole documents: its part, the ids before it in that part, document ids
     and lengths, bits and checkpoints. ``codes`` has the code length of each id.
+    Repeated documents are kept as often as they occur; without any, the files are empty.
     """
-    spark = tokens.sparkSession
+    spark, dtype = tokens.sparkSession, np.dtype(id_type(vocabulary))
+
+    def flat(ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of binary rows in a row, and the number of each row's."""
+        offsets = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset : ids.offset + len(ids) + 1]
+        data = np.frombuffer(ids.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]] if len(ids) else np.zeros(0, np.uint8)
+        return np.ascontiguousarray(data).view(dtype), np.diff(offsets) // dtype.itemsize
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(vocabulary, np.int64)
         for batch in batches:
-            total += np.bincount(batch["ids"].flatten().to_numpy(zero_copy_only=False), minlength=vocabulary)
+            total += np.bincount(flat(batch["ids"])[0], minlength=vocabulary)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
@@ -150,16 +196,16 @@ def write_token_blocks(tokens: DataFrame, path: str, vocabulary: int) -> Codeboo
 
         def flush() -> pa.RecordBatch:
             table = pa.Table.from_batches(pending).combine_chunks()
-            ids = table["ids"].combine_chunks()
-            bits, checkpoints = book.encode(ids.flatten().to_numpy(zero_copy_only=False))
-            columns = {"part": table["part"][0].as_py(), "before": before, "doc_ids": table["doc_id"].to_pylist(), "sizes": np.diff(ids.offsets.to_numpy()).tolist(), "bits": bits, "checkpoints": checkpoints.tolist()}
+            ids, sizes = flat(pa.concat_arrays(table["ids"].chunks))
+            bits, checkpoints = book.encode(ids)
+            columns = {"part": table["part"][0].as_py(), "before": before, "doc_ids": table["doc_id"].to_pylist(), "sizes": sizes.tolist(), "bits": bits, "checkpoints": checkpoints.tolist()}
             types = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(columns.values(), types, strict=True)], list(columns))
 
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 pending.append(batch.slice(start, 500))
-                size += len(pending[-1]["ids"].flatten())
+                size += int(flat(pending[-1]["ids"])[1].sum())
                 if size >= BLOCK_IDS:
                     yield flush()
                     before, pending, size = before + size, [], 0
