@@ -67,3 +67,13 @@ def within_radius(queries: DataFrame, index: DataFrame, radius: int = 3) -> Data
 
     pairs = tables(queries, "query").join(tables(index, "found"), ["table", "key"])
     return pairs.where(differing_bits("query", "found") <= radius).select("query", "found").distinct()
+
+
+def close_texts(prints: DataFrame, radius: int = 3) -> DataFrame:
+    """Each different ``fingerprint`` with ``n_close``, how many other rows have one within ``radius`` bits.
+
+    Rows with equal fingerprints are counted first and searched for once. Null has no row.
+    """
+    values = prints.where("fingerprint is not null").groupBy("fingerprint").count()
+    pairs = within_radius(values, values, radius).join(values.select(F.col("fingerprint").alias("found"), "count"), "found")
+    return pairs.groupBy(F.col("query").alias("fingerprint")).agg((F.sum("count") - 1).alias("n_close"))
