@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 from ordergrid.llm.columns import add_columns
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A comment, tag or declaration; one that never closes runs to the end of the page, so each character is read once.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
+#: Elements nested deeper count as neighbours.
+DEEPEST = 200
 ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements whose content isn't shown text.
 HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title"}
@@ -21,7 +24,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 OUTSIDE = {"nav", "header", "footer", "aside", "form", "button", "menu", "dialog"}
 CONTENT = {"article", "main"}
+LISTS = {"ul", "ol", "li", "dl", "dt", "dd"}
 OUTSIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|footer|form|header|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?=$|[\s_-])", re.I)
+#: Page builders call every part of a page so.
+WIDGET = re.compile(r"(?:^|(?<=[\s_-]))widget(?=$|[\s_-])", re.I)
 #: Class names that tell of a page's layout or an article's topics, not of the element's own part.
 STATE_NAMES = re.compile(r"(?:^|(?<=\s))(?:has|is|no|with|without|category|tag)-\S*", re.I)
 MAIN_ROLE = re.compile(r"role\s*=\s*[\"']?main\b", re.I)
@@ -31,24 +37,26 @@ CONTENT_NAMES = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|stor
 class Block:
     """A run of text without a block border, with what is known of its surroundings."""
 
-    __slots__ = ("text", "linked", "parent", "tag", "marks", "articles", "outside", "content")
+    __slots__ = ("text", "linked", "parent", "tag", "around", "marks", "articles", "outside", "content")
 
     def __init__(self, text: str, linked: int, path: list[tuple[str, int, bool, bool]]):
         self.text, self.linked = text, linked
         holders = [p for p in path if p[0] not in INLINE]
         self.tag = holders[-1][0] if holders else ""
         self.parent = holders[-2][1] if len(holders) > 1 else 0
+        self.around = next((p[1] for p in reversed(holders[:-1]) if p[0] not in LISTS), 0)
         self.marks = [p[1] for p in path if p[2]]
         self.articles = [p[1] for p in path if p[0] == "article"]
         self.outside = bool(self.marks)
         self.content = any(p[3] for p in path)
 
 
-def ignore_wrappers(blocks: list[Block], around_main: set[int], around_article: dict[int, list[int]], forms: set[int]) -> None:
+def ignore_wrappers(blocks: list[Block], around_main: set[int], around_article: dict[int, list[int]], forms: set[int], widgets: set[int]) -> None:
     """Takes back the marks of elements that wrap the page's content instead of standing beside it.
 
     These are elements around a main element, those around the longest article unless more
-    unmarked text stands outside them, and forms that hold nearly the whole page.
+    unmarked text stands outside them, and forms that hold nearly the whole page. Without a
+    main or article element, they are also the widgets that hold more than all unmarked text.
     """
     for block in blocks:
         block.marks = [m for m in block.marks if m not in around_main]
@@ -58,14 +66,31 @@ def ignore_wrappers(blocks: list[Block], around_main: set[int], around_article:
         for number in {*block.marks, *block.articles[:1]}:
             sizes[number] += n
     wrappers = {f for f in forms if sizes[f] > 0.9 * sum(words)}
-    if around_article and not around_main:
-        plain = sum(n for block, n in zip(blocks, words, strict=True) if wrappers.issuperset(block.marks))
+    plain = sum(n for block, n in zip(blocks, words, strict=True) if wrappers.issuperset(block.marks))
+    if not around_article and not around_main:
+        wrappers.update(w for w in widgets if sizes[w] > plain)
+    elif not around_main:
         longest = max(around_article, key=lambda a: sizes[a])
         wrappers.update(m for m in around_article[longest] if sizes[m] > plain)
     for block in blocks:
         block.outside = any(m not in wrappers for m in block.marks)
 
 
+def lists_in_text(blocks: list[Block]) -> None:
+    """Links of a list that stands between two paragraphs are text, as those of a page's title are."""
+    start = None
+    for i, block in enumerate(blocks):
+        if block.tag == "h1":
+            block.linked = 0
+        if block.tag == "p" and not block.outside and block.linked < len(block.text) / 2:
+            if start is not None and blocks[start].around == block.around and all(b.around == block.around for b in blocks[start + 1 : i]):
+                for b in blocks[start + 1 : i]:
+                    b.linked = 0
+            start = i
+        elif block.tag not in ("li", "dt", "dd"):
+            start = None
+
+
 def page_blocks(page: str) -> list[Block]:
     """Shown text of a page in order, cut at every block element; unclosed elements end with their parent."""
     blocks: list[Block] = []
@@ -75,6 +100,7 @@ def page_blocks(page: str) -> list[Block]:
     around_main: set[int] = set()
     around_article: dict[int, list[int]] = {}
     forms: set[int] = set()
+    widgets: set[int] = set()
 
     def finish() -> None:
         nonlocal linked
@@ -131,9 +157,14 @@ def page_blocks(page: str) -> list[Block]:
                         break
                     if path[i][0] not in INLINE and path[i][0] != "p":
                         break
+            if len(path) >= DEEPEST:
+                hidden -= path.pop()[0] in HIDDEN
             number += 1
             names = " ".join(a or b or c for a, b, c in ATTRIBUTE.findall(match[3])) if match[3] else ""
-            outside = name in OUTSIDE or bool(names and name not in ("html", "body") and OUTSIDE_NAMES.search(STATE_NAMES.sub("", names)))
+            own = STATE_NAMES.sub("", names) if name not in ("html", "body") else ""
+            outside = name in OUTSIDE or bool(OUTSIDE_NAMES.search(own))
+            if outside and name not in OUTSIDE and not OUTSIDE_NAMES.search(WIDGET.sub("", own)):
+                widgets.add(number)
             path.append((name, number, outside, name in CONTENT or bool(names and CONTENT_NAMES.search(names))))
             hidden += name in HIDDEN
             if name == "form":
@@ -144,7 +175,8 @@ def page_blocks(page: str) -> list[Block]:
                 around_article[number] = [p[1] for p in path if p[2]]
     add(page[at:])
     finish()
-    ignore_wrappers(blocks, around_main, around_article, forms)
+    ignore_wrappers(blocks, around_main, around_article, forms, widgets)
+    lists_in_text(blocks)
     return blocks
 
 
@@ -214,5 +246,8 @@ def main_text(page: str, next_to: float = 0.5, same_parent: float = 0.5) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``text``, the main text of ``html``; empty for null, empty and content-free pages."""
+    """``pages`` with ``text``, the main text of ``html``; empty for null, empty and content-free pages.
+
+    Repeated rows are read on their own, an empty table stays empty, and an input column ``text`` is replaced.
+    """
     return add_columns(pages, "html", {"text": "string"}, lambda found: [[main_text(p.decode()) for p in found]])

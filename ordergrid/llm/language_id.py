@@ -15,8 +15,10 @@ from ordergrid.session import ensure_checkpoint_dir
 
 BUCKETS = 8192
 #: Two or three letters, so there are fewer than 19,000 different codes.
-DECLARED = re.compile(rb"<html[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.I)
-MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+ROOT = re.compile(rb"<html\b[^>]*+", re.I)
+DECLARED = re.compile(rb"\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.I)
+#: What is no text; anything left open runs to the end of the page.
+MARKUP = re.compile(rb"(?is)<(script|style)\b.*?(?:</\1\s*+>|\Z)|<!--.*?(?:-->|\Z)|<[^>]*+(?:>|\Z)|&#?\w++;")
 #: Neighbouring trigrams overlap, so each counts for this share of an independent one.
 TRIGRAM_WEIGHT = 1 / 3
 
@@ -57,14 +59,15 @@ def identify_languages(pages: DataFrame, docs: DataFrame, strength: float = 10.0
     towards that of its address suffix and this towards the prior of all pages,
     each with ``strength`` pages' weight; a page's own text doesn't count in its
     host's prior. Missing html, address or declaration gives no evidence.
-    Without labelled documents the language is null.
+    Without labelled documents the language is null; of equally likely ones, the first
+    by name is taken. Repeated pages are pages of their own, and no pages give no rows.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     languages, model = language_model(docs)
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def score(found: list[bytes]) -> list:
-        declared = [m[1].decode().lower() if (m := DECLARED.search(p)) else None for p in found]
+        declared = [m[1].decode().lower() if (m := next(filter(None, (DECLARED.search(r[0]) for r in ROOT.finditer(p))), None)) else None for p in found]
         texts = [b" ".join(MARKUP.sub(b" ", p).split()) for p in found]
         return [declared, [(shared.value @ trigram_counts(t) * TRIGRAM_WEIGHT).tolist() if t else [0.0] * len(shared.value) for t in texts]]
 
@@ -81,7 +84,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame, strength: float = 10.0
     smooth = lambda c, prior: F.zip_with(c, prior, lambda x, p: (x + strength * p) / (total(c) + strength))
     by_host = scored.groupBy("host").agg(counts.alias("counts")).withColumn("suffix", F.substring_index("host", ".", -1))
     by_suffix = by_host.groupBy("suffix").agg(added.alias("counts"))
-    whole = by_suffix.agg(added).first()[0] or [0] * n
+    whole = [x or 0 for x in by_suffix.agg(added).first()[0]]
     overall = F.array(*[F.lit((x + 1) / (sum(whole) + n)) for x in whole])
     priors = by_host.join(by_suffix.select("suffix", smooth(F.col("counts"), overall).alias("suffix_prior")), "suffix").select("host", "counts", "suffix_prior")
     priors = priors.checkpoint()  # read back, so that the join below can split the pages of a very large host

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,7 +53,7 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
-@cache
+@lru_cache(maxsize=50_000)
 def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
     """What a whole candidate span looks like, and the characters beside it."""
     digits = re.sub("[^0-9]", "", span)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from functools import cache
+from functools import lru_cache
 from operator import eq
 
 import numpy as np
@@ -34,7 +34,7 @@ EXPECTED_VOTES, BELIEF = ((0.97, 0.01, 0.02), (0.6, 0.35, 0.05)), 0.1
 BUCKETS = 1024
 
 
-@cache
+@lru_cache(maxsize=50_000)
 def _shape(word: bytes) -> tuple[int, tuple[bool, ...]]:
     """Feature bucket of a word's shape, and which labellers it alarms."""
     short = re.sub(rb"(.)\1+", rb"\1\1", word)

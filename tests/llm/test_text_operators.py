@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -127,6 +128,35 @@ def test_token_files_give_back_all_ids(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_main_text_without_an_article_element():
+    assert html_text.main_text('<div class="elementor-widget"><p>long text</p></div><footer>Imprint</footer>') == "long text"
+    links = "<ul><li><a>one</a></li><li><a>two</a></li></ul>"
+    page = f"{links}<div><h1><a href=x>A linked title</a></h1><p>The first paragraph.</p>{links}<p>The second paragraph.</p></div>{links}"
+    assert html_text.main_text(page).split("\n\n") == ["A linked title", "The first paragraph.", "one", "two", "The second paragraph."]
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<script ", "<!-- ", "<a class='", '<p title="', "<!x", "<b>", "<html "])
+def test_pages_of_unclosed_tags_take_little_time(piece):
+    page, start = piece * (1_000_000 // len(piece)), time.process_time()
+    assert html_text.main_text(page) == ""
+    language_id.MARKUP.sub(b" ", page.encode())
+    assert time.process_time() - start < 5
+
+
+def test_language_of_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string, host string")
+    docs = spark.createDataFrame([("en", "the river"), ("fr", "la rivière")], "lang string, text string")
+    assert language_id.identify_languages(pages, docs).collect() == []
+
+
+def test_close_texts_count_every_row_in_reach(spark):
+    rng = random.Random(8)
+    values = [rng.getrandbits(62) for _ in range(20)]
+    values += [v ^ (1 << rng.randrange(62)) ^ (1 << rng.randrange(62)) for v in values] + values[:3] * 4
+    found = fingerprints.close_texts(spark.createDataFrame([(v,) for v in [*values, None]], "fingerprint long")).collect()
+    assert {r.fingerprint: r.n_close for r in found} == {v: sum((v ^ w).bit_count() <= 3 for w in values) - 1 for v in values}
+
+
 def test_main_text_leaves_the_rest_of_the_page_out():
     page = """<html><head><title>T</title><script>"<p>"</script></head><body><nav><a href=x>Home</a></nav><div class="cookie-notice">We use cookies</div>
     <article><h1>A  &amp; B</h1><p>First <b>bold</b><br>line.<p>Second.</article><div id=comments><p>Nice!</p></div><footer>Imprint</footer>"""
