@@ -37,8 +37,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint directory) when
-    the cluster names one; only when neither is set, as in a local run, a new
-    private folder is made and registered.
+    the cluster names one. When neither is set, a local run gets a new private
+    folder; on a cluster that is an error, since executors share no such folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -46,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ordergrid-checkpoints-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
