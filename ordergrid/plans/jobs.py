@@ -24,7 +24,9 @@ from ordergrid.operators import clean, quality, quarantine
 from ordergrid.operators.clean import clean_export, copies_to_drop
 from ordergrid.operators.dedup import current_rows
 from ordergrid.operators.star import Star, current_star, export_star
-from ordergrid.plans import approx, arrivals, dashboard, diagnostics, measures, ml, order_views, reports, restatements
+from ordergrid.plans import (
+    alerts, approx, arrivals, dashboard, diagnostics, drilldown, measures, ml, order_history, order_views, reports, restatements, root_causes,
+)
 from ordergrid.schema import STAR_TABLES
 from ordergrid.session import state_dir
 from ordergrid.sources.export import read_export, read_table
@@ -287,6 +289,11 @@ def measure_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.measure_slices(_current(spark, data_dir))
 
 
+def measure_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard measures at every level of dates and products, totals included."""
+    return drilldown.measure_drilldown(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
 def late_by_date_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.late_by_date_role(_current(spark, data_dir))
 
@@ -381,6 +388,28 @@ def open_value_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.open_value_aging(read_export(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
 
 
+def order_history_dimension(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:
+    """The order dimension with the time in which each of its states held, kept batch by batch under ``state_root``.
+
+    Without ``state_root`` a fresh folder below the checkpoint folder is used;
+    pass the same folder again to add only the batches that are new.
+    """
+    return order_history.add_batches(read_export(spark, data_dir), state_root or state_dir(spark, "order_history"))
+
+
+# Causes
+
+
+def outcome_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each order attribute, alone and in pairs, explains late, loss-making, suspicious and unsettled lines."""
+    return root_causes.outcome_drivers(_current(spark, data_dir), read_table(spark, data_dir, "status_buckets"))
+
+
+def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a month's mix of orders departs from all earlier months, which tells broken capture from real decline."""
+    return root_causes.monthly_mix_drift(_current(spark, data_dir))
+
+
 # Order views, rankings and cohorts
 
 
@@ -471,6 +500,11 @@ def late_weight_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.weight_stability(ml.feature_table(_current(spark, data_dir)))
 
 
+def late_order_alerts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Orders likely to arrive late, by a model that knows only what had landed when the order's month began."""
+    return alerts.late_order_alerts(read_export(spark, data_dir), threshold)
+
+
 def late_model_train_evaluate(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the logistic model on the training rows and report held-out accuracy against the base rate.
 

@@ -249,6 +249,17 @@ def grouped_features(features: DataFrame, fits: dict[str, Column]) -> DataFrame:
     return rows.groupBy(*CATEGORICAL, *NUMERIC).agg(*counts).checkpoint()
 
 
+def found_levels(groups: DataFrame) -> list[list[str]]:
+    """Every level of each categorical feature, sorted."""
+    found = groups.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
+    return [found[c] for c in CATEGORICAL]
+
+
+def weight_names(levels: Sequence[Sequence[str]]) -> list[str]:
+    """Names of the weights that ``fit_weights`` returns, in their order."""
+    return [f"{c}={level}" for c, known in zip(CATEGORICAL, levels, strict=True) for level in known] + [*NUMERIC, "intercept"]
+
+
 def _design(groups: pd.DataFrame, levels: Sequence[Sequence[str]]) -> np.ndarray:
     """One row per group: a slot per level (all zero if NULL or unknown), the numbers, and 1 for the intercept."""
     parts = []
@@ -347,10 +358,9 @@ def weight_stability(features: DataFrame, seeds: Sequence[int] = (42, 43, 44, 45
     ensure_checkpoint_dir(features.sparkSession)
     features = features.checkpoint()
     groups = grouped_features(features, {str(seed): ~held_out for seed, held_out in _test_sets(features, seeds).items()})
-    found = groups.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in CATEGORICAL]).first()
-    levels = [found[c] for c in CATEGORICAL]
+    levels = found_levels(groups)
     weights = fit_weights(groups, [str(seed) for seed in seeds], levels)
-    names = [f"{c}={level}" for c, known in zip(CATEGORICAL, levels, strict=True) for level in known] + [*NUMERIC, "intercept"]
+    names = weight_names(levels)
     rows = [
         (name, float(w.mean()), float(w.min()), float(w.max()), float(w.max() - w.min()), bool((w > 0).all() or (w < 0).all()))
         for name, w in zip(names, weights.T, strict=True)

@@ -232,6 +232,11 @@ def with_pipeline_bucket(df: DataFrame, status_buckets: DataFrame) -> DataFrame:
     )
 
 
+def stuck_statuses(status_buckets: DataFrame) -> DataFrame:
+    """Order statuses whose value is stuck in the pipeline, marked by a true ``stuck``."""
+    return status_buckets.where("pipeline_bucket = 'Stuck in pipeline'").select("order_status", F.lit(True).alias("stuck"))
+
+
 def order_status_value(star: Star, status_buckets: DataFrame) -> DataFrame:
     """Reporting view: orders and sales value per order status, with its bucket."""
     per_status = (
