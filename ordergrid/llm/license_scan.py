@@ -41,7 +41,7 @@ def _among(values: set[int]) -> str:
 
 
 def _constant(rows: list[Row]) -> Column:
-    """Rows of text and number lists as one constant array, which Spark builds once and not for each document."""
+    """Rows of text and number lists as one constant array, which needs no Python to read."""
 
     def value(x: str | list[int]) -> str:
         return f"'{x}'" if isinstance(x, str) else f"cast(split('{','.join(map(str, x))}', ',') as array<bigint>)"
@@ -53,7 +53,8 @@ def _constant(rows: list[Row]) -> Column:
 def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, list[str]]] = NOTICES, containment: float = 0.8) -> DataFrame:
     """``doc_id``, ``license`` and ``containment`` for every licence whose notice a document holds.
 
-    ``containment`` is the share of a notice's five-word shingles found in the
+    The band keys of a document's windows retrieve notices, and only those are
+    compared. ``containment`` is the share of a notice's five-word shingles found in the
     text; the best notice of a licence counts. The passages that hold a licence's
     name and version must be there in full. Texts without a notice, null and
     empty ones included, give no rows, and repeated rows give theirs again.
@@ -69,11 +70,14 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str, list[str]]] = N
     known = {h for t in templates for h in (*t.shingles, *t.needed)}
     found = docs.where(F.lower(F.col("text").cast("string")).rlike("|".join(rare))).select("doc_id", _shingles("text").alias("shingles"))
     found = found.withColumn("hits", F.array_distinct(F.expr(f"filter(shingles, h -> {_among(known)})"))).where(F.size("hits") > 0)
-    found = found.select("doc_id", "hits", _window_keys("shingles", "hits").alias("keys"))
-    retrieved = F.filter(_constant(templates), lambda t: (F.size(F.array_except(t["needed"], F.col("hits"))) == 0) & F.arrays_overlap(t["keys"], F.col("keys")))
-    shares = F.transform(retrieved, lambda t: F.struct((F.size(F.array_intersect(t["shingles"], F.col("hits"))) / F.size(t["shingles"])).alias("containment"), t["license"].alias("license")))
-    matches = found.select("doc_id", F.filter(shares, lambda m: m["containment"] >= containment).alias("matches"))
-    best = F.filter("matches", lambda m: ~F.exists("matches", lambda o: (o["license"] == m["license"]) & (o["containment"] > m["containment"])))
-    # the outer form keeps Spark from computing all matches once more in a filter before it
-    rows = matches.select("doc_id", F.explode_outer(F.array_distinct(best)).alias("m"))
-    return rows.where("m is not null").select("doc_id", "m.license", "m.containment")
+    # the outer form keeps Spark from computing all keys once more in a filter before it
+    banded = found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "hits", _window_keys("shingles", "hits").alias("keys"))
+    banded = banded.select("row", "doc_id", "hits", F.explode_outer("keys").alias("key"))
+
+    # both tables are as small as the list of notices
+    stored = spark.range(1).select(F.posexplode(_constant(templates)).alias("template", "t")).select("template", "t.*")
+    retrieved = banded.join(F.broadcast(stored.select("template", F.explode("keys").alias("key"))), "key").select("row", "doc_id", "hits", "template").distinct()
+    matches = retrieved.join(F.broadcast(stored.drop("keys")), "template").where(F.size(F.array_except("needed", "hits")) == 0)
+    shares = matches.select("row", "doc_id", "license", (F.size(F.array_intersect("shingles", "hits")) / F.size("shingles")).alias("containment"))
+    best = shares.where(F.col("containment") >= containment).groupBy("row", "doc_id", "license").agg(F.max("containment").alias("containment"))
+    return best.select("doc_id", "license", "containment")

@@ -192,6 +192,8 @@ def test_licenses(spark):
     rows = [(1, prose(1, 50) + " Released under the MIT License. " + prose(2, 50)), (2, prose(3, 90)), (3, None), (4, "Licensed under the Apache License, Version 2.0.")]
     found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (4, "Apache-2.0")}
+    twice = spark.createDataFrame([*rows, *rows], "doc_id long, text string")
+    assert license_scan.scan_licenses(twice).count() == 4 and license_scan.scan_licenses(twice.limit(0)).isEmpty()
 
 
 def test_licenses_of_one_family_and_common_ones(spark):
