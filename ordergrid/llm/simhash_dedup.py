@@ -27,6 +27,8 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 GOLAY_POLYNOMIAL, WORD_BITS, RADIUS = 0b101011100011, 23, 3
 #: Runs up to this length are compared pair by pair, longer ones by looking up each neighbour.
 PAIRWISE_RUN = 1024
+#: A fingerprint is common if it holds more than one in so many rows, so fewer than this many are.
+COMMON = 1000
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -190,12 +192,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, distance: int = 2)
     """
     ensure_checkpoint_dir(docs.sparkSession)
     marked = with_simhash(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash").checkpoint()
-    first = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id"))
+    first = marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"))
     linked = connected_components(fingerprint_links(first, distance)).withColumnRenamed("node", "simhash")
     lowest = linked.join(first, "simhash").groupBy("component").agg(F.min("first_id").alias("lowest"))
-    labels = first.join(linked.join(lowest, "component"), "simhash", "left").select("simhash", F.coalesce("lowest", "first_id").alias("component_id"))
-    labels = labels.checkpoint()  # read back, so that the join below can split the rows of one very common fingerprint
-    return marked.join(labels, "simhash").select("doc_id", "simhash", "component_id")
+    labels = first.join(linked.join(lowest, "component"), "simhash", "left").select("simhash", F.coalesce("lowest", "first_id").alias("component_id"), "rows")
+    labels = labels.checkpoint()
+    # rows of common fingerprints stay where they are, so that none of these fills a task of its own
+    common = F.broadcast(labels.where(F.col("rows") * COMMON > marked.count()).drop("rows"))
+    others = marked.join(common, "simhash", "left_anti").join(labels.drop("rows"), "simhash")
+    return marked.join(common, "simhash").unionByName(others).select("doc_id", "simhash", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
