@@ -71,7 +71,8 @@ def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts of the fixed patterns, and all spans."""
     found = personal_data.find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"))
-    counts = [F.size(F.filter("pattern_spans", lambda s, k=k: s.startswith(f"{k}:"))).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.transform("pattern_spans", lambda span: F.substring_index(span, ":", 1))
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in personal_data.KINDS]
     return found.select("doc_id", *counts, _digest("pattern_spans").alias("base_sha256"), F.array_join("pii_spans", ",").alias("spans"))
 
 

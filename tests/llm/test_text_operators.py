@@ -1,5 +1,6 @@
 """Text operators against plain versions of what they compute, on small made-up rows."""
 
+import hashlib
 import os
 import random
 import time
@@ -9,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ordergrid.llm import decontamination, fingerprints, html_text, language_id, license_scan, personal_data, quality, sentencepieces, simhash_dedup, token_blocks
+from ordergrid.llm import decontamination, fingerprints, html_text, language_id, license_scan, personal_data, quality, queries, sentencepieces, simhash_dedup, token_blocks
 from ordergrid.llm.phrase_index import PhraseIndex
 
 WORDS = "the river runs past old stone mills and under seven narrow bridges before it meets a wide grey sea".split()
@@ -107,6 +108,15 @@ def test_personal_data(spark):
     assert rows[2].pii_spans == [] and rows[3].text == "clean"
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # made-up contacts and a public test card number
+    texts = ["a@mail.example.org, b@mail.example.org, 10.0.0.7", "4111 1111 1111 1111 or +1 (843) 555-7672", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.personal_data_spans(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in found] == [(2, 1, 0, 0), (0, 0, 1, 1), (0, 0, 0, 0)]
+    assert found[0].base_sha256 == hashlib.sha256(b"email:0:18,email:20:38,ip:40:48").hexdigest()
+
+
 def test_pieces_match_the_library_and_cover_the_text(docs):
     model = sentencepieces.read_model()
     library = SentencePieceProcessor(model_proto=model)
