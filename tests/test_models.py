@@ -106,6 +106,15 @@ def test_tree_and_forest_beat_the_majority_class(models):
     assert forest.accuracy >= majority - 0.05
 
 
+def test_trees_train_on_every_line_in_packs_of_equal_ones(models):
+    lines, largest = models.train.count(), 2
+    for packs, most in ((models.train_packs(), lines), (models.train_packs(largest), largest), (models.train_packs(1), 1)):
+        found = packs.agg(F.sum("weight"), F.max("weight"), F.sum(F.col("weight") * F.col("is_late")), F.count("*")).first()
+        assert abs(found[0] - lines) < 1e-6 and found[1] <= most
+        assert abs(found[2] - models.train.where("is_late = 1").count()) < 1e-6
+        assert found[3] == lines if most == 1 else found[3] < lines
+
+
 def test_top_weights_take_the_extremes(spark, models, logistic):
     weights = ml.logistic_weights(models, logistic)
     top = ml.top_weights(weights).collect()
