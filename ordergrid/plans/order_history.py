@@ -35,12 +35,13 @@ def order_spans(states: DataFrame) -> DataFrame:
     return changed.select("order_id", F.col("ingest_time").alias("valid_from"), F.lead("ingest_time").over(in_time).alias("valid_to"), *ATTRIBUTES)
 
 
-def add_batches(export: DataFrame, state_root: str, batch_ids_per_commit: int = 100, max_commits: int | None = None) -> DataFrame:
+def add_batches(export: DataFrame, state_root: str, batch_ids_per_commit: int | None = None, max_commits: int | None = None) -> DataFrame:
     """Add the states of all batches that ``state_root`` doesn't hold yet, and return the whole history.
 
     Each commit adds one range of batch ids, writes only their states and logs
-    the ids, so its cost doesn't grow with the history, and a restart goes on
-    after the last one. Spans follow from all states together: a batch that
+    the ids, so a restart goes on after the last one. A commit reads the export
+    anew, so by default a range is a quarter of the ids to add, or 100 if that
+    is more: a run reads it a few times, however many batches wait. Spans follow from all states together: a batch that
     comes late corrects the spans around it, and the order of batches doesn't
     matter. ``max_commits`` stops early, as a stop would.
     """
@@ -49,9 +50,10 @@ def add_batches(export: DataFrame, state_root: str, batch_ids_per_commit: int =
     while max_commits is None or commits < max_commits:
         applied = state.applied_tags()
         pending = export if applied is None else export.join(applied.select(F.col("tag").alias("batch_id")), "batch_id", "left_anti")
-        low = pending.agg(F.min("batch_id")).first()[0]
+        low, high = pending.agg(F.min("batch_id"), F.max("batch_id")).first()
         if low is None:
             break
+        batch_ids_per_commit = batch_ids_per_commit or max(100, (high - low) // 4 + 1)
         chunk = pending.where(F.col("batch_id") < low + batch_ids_per_commit)
         state.commit({"states": order_states(chunk)}, chunk.select("batch_id").distinct())
         commits += 1

@@ -4,6 +4,7 @@ import datetime
 
 from ordergrid.operators.star import current_star
 from ordergrid.plans.order_history import add_batches, orders_at
+from ordergrid.sources.versioned import VersionedTables
 from tests.rows import export_frame
 
 
@@ -34,6 +35,14 @@ def test_a_restart_goes_on_after_the_last_commit(spark, sf001, tmp_path):
     assert sorted(map(str, resumed.collect())) == sorted(map(str, whole.collect()))
 
 
+def test_many_waiting_batches_take_few_commits(spark, tmp_path):
+    # made up: 30 batches whose ids lie far apart
+    rows = [{"order_item_id": i, "order_id": i % 3, "batch_id": 1000 * i} for i in range(1, 31)]
+    assert add_batches(export_frame(spark, rows), str(tmp_path)).where("valid_to IS NULL").count() == 3
+    state = VersionedTables(spark, str(tmp_path))
+    assert state.latest_version() < 4 and state.applied_tags().count() == 30
+
+
 def test_reports_can_run_as_of_a_past_moment(spark, tmp_path):
     export = export_frame(spark, [*ROWS, LATE])
     then = orders_at(add_batches(export, str(tmp_path)), datetime.datetime(2016, 1, 2, 12))
