@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergrid.functions.dates import key_month, key_year
@@ -17,42 +19,62 @@ DATE_PATH = {"year": "year", "quarter": "quarter", "month": "month"}
 PRODUCT_PATH = {"department": "department_id", "category": "category_id", "product": "product_card_id"}
 
 
-def _levels(path: dict[str, str], name: str, dtype: str) -> Column:
-    """One struct per level of a path, with NULL in the columns below that level."""
-    columns = list(path.values())
-    return F.array(
-        *[
-            F.struct(F.lit(level).alias(name), *[(F.col(c) if i < depth else F.lit(None)).cast(dtype).alias(c) for i, c in enumerate(columns)])
-            for depth, level in enumerate(["all", *path])
-        ]
-    )
+def _levels() -> list[tuple[int, int]]:
+    """Every pair of levels, as the number of columns that it keeps of each path."""
+    return [(d, p) for d in range(len(DATE_PATH) + 1) for p in range(len(PRODUCT_PATH) + 1)]
+
+
+def _first_of_groups(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``first_<d>_<p>`` for each pair of levels: whether a line is the first of its order in its group there.
+
+    An order's lines are sorted once for each date level, which puts the
+    groups of all product levels side by side.
+    """
+    products = list(PRODUCT_PATH.values())
+    for d in range(len(DATE_PATH) + 1):
+        path = [*list(DATE_PATH.values())[:d], *products]
+        before = F.lag(F.struct(*path)).over(Window.partitionBy("order_id").orderBy(*path))
+        lines = lines.withColumn("before", before)
+        firsts = {}
+        for p in range(len(products) + 1):
+            same = [F.col(f"before.{c}").eqNullSafe(F.col(c)) for c in path[: d + p]]
+            firsts[f"first_{d}_{p}"] = ~reduce(Column.__and__, same, F.col("before").isNotNull())
+        lines = lines.withColumns(firsts).drop("before")
+    return lines
 
 
 def measure_drilldown(star: Star, buckets: DataFrame) -> DataFrame:
     """One row per pair of levels and group of lines there; a NULL value forms a group of its own.
 
-    Lines meet their order first and so lie together by order. Each order is
-    summed up for all level pairs where it lies, which turns distinct orders
-    into plain counts, and only partial sums per group move after that.
+    Lines meet their order first and so lie together by order. There, each is
+    marked where it is the first of its order in a group, which turns distinct
+    orders into plain counts. Lines are then summed up per product and month,
+    and only these sums are repeated for all pairs of levels.
     """
     orders = star.dim_order.select("order_id", "order_status").join(stuck_statuses(buckets), "order_status", "left")
     orders = orders.select("order_id", is_fraud(F.col("order_status")).alias("fraud"), F.coalesce("stuck", F.lit(False)).alias("stuck"))
     date, late = F.col("order_date_key"), is_late(F.col("delivery_status"))
     lines = star.fact.join(orders, "order_id", "left").select(
         "order_id", *PRODUCT_PATH.values(), "sales", "days_shipping_real", "days_shipping_scheduled", "fraud", "stuck", late.alias("late"),
-        key_year(date).alias("year"), F.ceil(key_month(date) / 3).alias("quarter"), key_month(date).alias("month"),
+        key_year(date).cast("int").alias("year"), F.ceil(key_month(date) / 3).cast("int").alias("quarter"), key_month(date).cast("int").alias("month"),
     )
-    measured = ["order_id", "sales", "days_shipping_real", "days_shipping_scheduled", "fraud", "stuck", "late"]
-    dated = lines.select(*measured, *PRODUCT_PATH.values(), F.inline(_levels(DATE_PATH, "date_level", "int")))
-    keys = ["date_level", "product_level", *DATE_PATH.values(), *PRODUCT_PATH.values()]
-    placed = dated.select(*measured, "date_level", *DATE_PATH.values(), F.inline(_levels(PRODUCT_PATH, "product_level", "bigint")))
     sums = {
         "lines": F.count(F.lit(1)), "late": F.count_if("late"), "sales": F.sum("sales"), "stuck_sales": F.sum(F.when(F.col("stuck"), F.col("sales"))),
         "actual": F.sum("days_shipping_real"), "arrivals": F.count("days_shipping_real"),
         "promised": F.sum("days_shipping_scheduled"), "promises": F.count("days_shipping_scheduled"),
     }
-    per_order = placed.groupBy("order_id", *keys).agg(F.max("fraud").alias("fraud"), *[value.alias(name) for name, value in sums.items()])
-    total = per_order.groupBy(*keys).agg(F.count(F.lit(1)).alias("orders"), F.count_if("fraud").alias("frauds"), *[F.sum(name).alias(name) for name in sums])
+    counts = {f"orders_{d}_{p}": F.count_if(f"first_{d}_{p}") for d, p in _levels()} | {f"frauds_{d}_{p}": F.count_if(F.col(f"first_{d}_{p}") & F.col("fraud")) for d, p in _levels()}
+    finest = _first_of_groups(lines).groupBy(*DATE_PATH.values(), *PRODUCT_PATH.values()).agg(*[value.alias(name) for name, value in (sums | counts).items()])
+
+    def group(d: int, p: int) -> Column:
+        kept = [*list(DATE_PATH.values())[:d], *list(PRODUCT_PATH.values())[:p]]
+        columns = [(F.col(c) if c in kept else F.lit(None)).cast(t).alias(c) for path, t in ((DATE_PATH, "int"), (PRODUCT_PATH, "bigint")) for c in path.values()]
+        names = F.lit(["all", *DATE_PATH][d]).alias("date_level"), F.lit(["all", *PRODUCT_PATH][p]).alias("product_level")
+        return F.struct(*names, *columns, F.col(f"orders_{d}_{p}").alias("orders"), F.col(f"frauds_{d}_{p}").alias("frauds"))
+
+    keys = ["date_level", "product_level", *DATE_PATH.values(), *PRODUCT_PATH.values()]
+    placed = finest.select(*sums, F.inline(F.array(*[group(d, p) for d, p in _levels()])))
+    total = placed.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in ("orders", "frauds", *sums)])
     return total.select(
         *keys, "orders", F.col("sales").cast(TOTAL).alias("total_sales"), ratio(F.col("late"), F.col("lines")).alias("late_rate"),
         (ratio(F.col("actual"), F.col("arrivals")) - ratio(F.col("promised"), F.col("promises"))).alias("delivery_gap"),
