@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,6 +67,10 @@ def outcome_drivers(star: Star, buckets: DataFrame) -> DataFrame:
     return rows.select("outcome", "own.attribute_1", "own.attribute_2", "groups", "explained")
 
 
+def _of_attribute(attribute: str, held: Column) -> Column:
+    return F.struct(F.lit(attribute).alias("attribute"), held["value"].alias("value"))
+
+
 def monthly_mix_drift(star: Star) -> DataFrame:
     """For every month and attribute, how far the mix of its orders departs from that of all earlier months.
 
@@ -74,11 +78,15 @@ def monthly_mix_drift(star: Star) -> DataFrame:
     summed difference of the values' shares, ``chi_square`` Pearson's statistic
     of both periods' counts; the first month has neither. Values missing from
     a month enter both sums through what they held together before, so months
-    are never filled up with all values known.
+    are never filled up with all values known. Each order's values are gathered
+    in small sets where its lines lie, and leave it as counts.
     """
     orders = star.dim_order.where("order_date IS NOT NULL").select("order_id", "market", "order_status", month_start(F.col("order_date")).alias("order_month"))
-    values = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in MIX])
-    held = _lines(star, orders, "inner").select("order_id", "order_month", F.inline(values)).distinct()
+    # a set leaves out NULL, but not a struct that holds it
+    sets = [F.collect_set(F.struct(F.col(a).cast("string").alias("value"))).alias(a) for a in MIX]
+    per_order = _lines(star, orders, "inner").groupBy("order_id", "order_month").agg(*sets)
+    values = F.flatten(F.array(*[F.transform(a, partial(_of_attribute, a)) for a in MIX]))
+    held = per_order.select("order_month", F.inline(values))
     counts = held.groupBy("order_month", "attribute", "value").agg(F.count(F.lit(1)).alias("now"))
     earlier = Window.partitionBy("attribute", "value").orderBy("order_month").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("before", F.coalesce(F.sum("now").over(earlier), F.lit(0)))

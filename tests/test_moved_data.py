@@ -29,3 +29,9 @@ def test_levels_are_built_from_sums_not_from_repeated_lines(spark):
     orders = {(r.date_level, r.product_level, r.month, r.product_card_id): r.orders for r in found.collect()}
     assert orders["all", "all", None, None] == 2 and orders["year", "product", None, 7] == 2 and orders["all", "product", None, 8] == 1
     assert orders["month", "all", 1, None] == 2 and orders["month", "department", 2, None] == 1 and orders["month", "product", 1, 7] == 2
+
+
+def test_orders_enter_the_mix_without_repeating_their_lines(spark):
+    found = root_causes.monthly_mix_drift(current_star(export_frame(spark, LINES)))
+    assert not re.search(r"keys=\[order_id[^\]]*attribute", _plan(found))
+    assert {r.attribute: (r.orders, r.value_count) for r in found.collect()}["product_card_id"] == (2, 2)
