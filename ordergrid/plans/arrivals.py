@@ -17,12 +17,18 @@ LINE_COLUMNS = ["order_item_id", "order_id", "customer_id", "product_card_id", "
 def exact_repeat_report(export: DataFrame, late_after_days: int = 30) -> DataFrame:
     """Per batch: rows, exact repeats, re-sent lines and orders, and rows landing late.
 
-    Whole rows are collapsed first (copies combine before the shuffle); a
+    Whole rows are collapsed first (copies combine before the shuffle). Rows
+    with the same line id and ingest time are told apart by a 64-bit hash of
+    all other columns, so that only narrow rows move. A
     distinct row is re-sent when its line already arrived with an earlier
     ingest time anywhere in the export, and late when it landed more than
     ``late_after_days`` days after its parsed shipping date.
     """
-    distinct_rows = export.groupBy(*export.columns).agg(F.count(F.lit(1)).alias("__copies"))
+    own = ["batch_id", "order_id", "order_item_id", "ingest_time", "shipping_date"]
+    # a hash skips NULL, so each column is followed by whether it is NULL
+    others = [part for c in export.columns if c not in own for part in (F.col(c), F.isnull(c))]
+    narrow = export.select(*own, F.xxhash64(F.lit(0), *others).alias("__others"))
+    distinct_rows = narrow.groupBy(*narrow.columns).agg(F.count(F.lit(1)).alias("__copies"))
     first_seen = export.groupBy("order_item_id").agg(F.min("ingest_time").alias("__first_seen"))
     shipped = parse_export_timestamp(F.col("shipping_date"))
     flagged = distinct_rows.join(first_seen, "order_item_id").select(

@@ -35,3 +35,11 @@ def test_orders_enter_the_mix_without_repeating_their_lines(spark):
     found = root_causes.monthly_mix_drift(current_star(export_frame(spark, LINES)))
     assert not re.search(r"keys=\[order_id[^\]]*attribute", _plan(found))
     assert {r.attribute: (r.orders, r.value_count) for r in found.collect()}["product_card_id"] == (2, 2)
+
+
+def test_repeats_are_found_without_moving_whole_rows(spark):
+    # made up: the second row copies the first; the others differ from it in where NULL stands
+    line = {"order_item_id": 1, "order_city": "A", "order_state": None}
+    found = arrivals.exact_repeat_report(export_frame(spark, [line, line, line | {"order_city": None, "order_state": "A"}, line | {"order_state": "A"}]))
+    assert not re.search(r"hashpartitioning\([^)]*customer_email", _plan(found))
+    assert [(r.rows, r.exact_repeats) for r in found.collect()] == [(4, 1)]
