@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordergrid.functions.exact import ratio
 from ordergrid.functions.labels import is_late, over_promise
+from ordergrid.operators.dedup import current_rows
 from ordergrid.operators.star import Star
 from ordergrid.plans.reports import with_pipeline_bucket
 from ordergrid.schema import PII_COLUMNS, TOTAL
@@ -34,27 +35,19 @@ def null_profile(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     ).withColumn("dead", F.coalesce(F.col("null_share") >= threshold, F.lit(False)))
 
 
-def grain_profile(current: DataFrame, key: str = "order_id", skip: Sequence[str] = PII_COLUMNS) -> DataFrame:
-    """Per column, how many orders hold more than one distinct value (NULL a value).
+def grain_profile(export: DataFrame, key: str = "order_id", skip: Sequence[str] = PII_COLUMNS) -> DataFrame:
+    """Per column, how many orders hold more than one distinct value (NULL a value) on their current lines.
 
-    One shuffle: per order, each column's min and max plus NULL and non-NULL
-    counts decide whether it varies; zero varying orders means order level.
+    Values are compared by 64-bit hashes, which are taken before any row moves.
+    Per order, each column's least and greatest hash decide whether it varies;
+    zero varying orders means order level.
     """
-    columns = [c for c in current.columns if c != key and c not in skip]
-    per_order = current.groupBy(key).agg(
-        *[
-            F.struct(
-                F.min(c).alias("lo"), F.max(c).alias("hi"), F.count(c).alias("n"), F.count_if(F.col(c).isNull()).alias("z")
-            ).alias(f"c{i}")
-            for i, c in enumerate(columns)
-        ]
-    )
-
-    def varies(i: int):
-        s = F.col(f"c{i}")
-        return (s.lo != s.hi) | ((s.n > 0) & (s.z > 0))
-
-    totals = per_order.agg(*[F.count_if(varies(i)).alias(f"v{i}") for i in range(len(columns))])
+    columns = [c for c in export.columns if c != key and c not in skip]
+    # a hash skips NULL, so the value is followed by whether it is NULL
+    hashes = [F.xxhash64(F.col(c), F.isnull(c)).alias(f"h{i}") for i, c in enumerate(columns)]
+    current = current_rows(export.select(*dict.fromkeys([key, "order_item_id", "ingest_time"]), *hashes))
+    per_order = current.groupBy(key).agg(*[f(f"h{i}").alias(f"{name}{i}") for i in range(len(columns)) for name, f in (("lo", F.min), ("hi", F.max))])
+    totals = per_order.agg(*[F.count_if(F.col(f"lo{i}") != F.col(f"hi{i}")).alias(f"v{i}") for i in range(len(columns))])
     stacked = totals.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"v{i}").alias("orders_varying")) for i, c in enumerate(columns)])

@@ -43,3 +43,12 @@ def test_repeats_are_found_without_moving_whole_rows(spark):
     found = arrivals.exact_repeat_report(export_frame(spark, [line, line, line | {"order_city": None, "order_state": "A"}, line | {"order_state": "A"}]))
     assert not re.search(r"hashpartitioning\([^)]*customer_email", _plan(found))
     assert [(r.rows, r.exact_repeats) for r in found.collect()] == [(4, 1)]
+
+
+def test_columns_are_profiled_without_moving_their_texts(spark):
+    # made up: one order with two lines
+    lines = [{"order_id": 1, "order_city": "A", "order_state": None}, {"order_id": 1, "order_city": "A", "order_state": ""}]
+    found = diagnostics.grain_profile(export_frame(spark, lines))
+    assert "min(type" not in _plan(found)
+    varying = {r.column_name: r.orders_varying for r in found.collect()}
+    assert (varying["order_city"], varying["order_state"], varying["order_zipcode"], varying["order_item_id"]) == (0, 1, 0, 1)
